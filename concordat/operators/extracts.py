@@ -116,14 +116,18 @@ def preferred_id(item: DataFrame, item_corpus: DataFrame, url_external: DataFram
     )
 
 
-def role_catalog(roles: DataFrame, url_external: DataFrame) -> DataFrame:
+def role_export_rows(roles: DataFrame, url_external: DataFrame) -> DataFrame:
     """Roles as the role export holds them: each role once per graph link row (authority 42).
 
-    No column of the link is kept, so a role with k links appears k times; ``seq`` numbers the
-    rows in role ID order.
+    No column of the link is kept, so a role with k links appears k times, a role without once.
     """
     links = url_external.filter(F.col("authority_id") == profile.AUTHORITY_GRAPH).select(
         F.col("item_id").alias("id")
     )
-    rows = roles.select("id", "name", "factgrid_id").join(links, "id", "left")
+    return roles.select("id", "name", "factgrid_id").join(links, "id", "left")
+
+
+def role_catalog(roles: DataFrame, url_external: DataFrame) -> DataFrame:
+    """The role export rows numbered (``seq``) in role ID order."""
+    rows = role_export_rows(roles, url_external)
     return with_sequence(rows, [F.col("id").asc_nulls_last()]).select("id", "name", "factgrid_id", "seq")
