@@ -135,18 +135,34 @@ def with_parsed_date(df: DataFrame, text_col: str, out: str) -> DataFrame:
 
     ``qualifiers`` is an ordered array of struct<kind ('coded' or 'text'), value>; the text
     qualifier holds the whole input in double quotes. For a lone '?' every field is null; for an
-    error only ``error`` is set. The rule number and the year are computed in projections of their
-    own, so each regular expression runs once per row however often its result is used.
+    error only ``error`` is set.
     """
-    t = F.col(text_col)
-    r, y, a, p = f"__{out}_rule", f"__{out}_year", f"__{out}_ante", f"__{out}_post"
-    staged = (
-        df.withColumn(r, matched_rule(t))
-        .withColumn(a, _contains_any(t, ANTE_WORDS))
-        .withColumn(p, _contains_any(t, POST_WORDS))
-    )
-    staged = staged.withColumn(y, _year(t, F.col(r)))
-    rule, year, ante, post = F.col(r), F.col(y), F.col(a), F.col(p)
+    return with_parsed_dates(df, [(text_col, out)])
+
+
+def with_parsed_dates(df: DataFrame, pairs: list[tuple[str, str]]) -> DataFrame:
+    """Parse several text columns at once: ``pairs`` of (text column, output column).
+
+    The rule number and the year are computed in projections of their own, so each regular
+    expression runs once per row however often its result is used; all columns share the same
+    three projections.
+    """
+    def names(out):
+        return f"__{out}_rule", f"__{out}_year", f"__{out}_ante", f"__{out}_post"
+
+    first = []
+    for text_col, out in pairs:
+        t = F.col(text_col)
+        r, _, a, p = names(out)
+        first += [matched_rule(t).alias(r), _contains_any(t, ANTE_WORDS).alias(a), _contains_any(t, POST_WORDS).alias(p)]
+    staged = df.select("*", *first)
+    staged = staged.select("*", *[_year(F.col(t), F.col(names(o)[0])).alias(names(o)[1]) for t, o in pairs])
+    temps = [n for _, o in pairs for n in names(o)]
+    parsed = [_parsed(F.col(t), *[F.col(n) for n in names(o)]).alias(o) for t, o in pairs]
+    return staged.select(*[c for c in staged.columns if c not in temps], *parsed)
+
+
+def _parsed(t: Column, rule: Column, year: Column, ante: Column, post: Column) -> Column:
     unknown = t == "?"
     error = (
         F.when(ante & post, F.lit("both_bounds"))
@@ -181,7 +197,7 @@ def with_parsed_date(df: DataFrame, text_col: str, out: str) -> DataFrame:
         .when(rule == 13, F.when(_group(t, 13, 8) != "", F.array(text_q)).otherwise(rule13_coded))
         .otherwise(F.array(text_q))
     )
-    parsed = F.struct(
+    return F.struct(
         F.when(valid, rule).alias("rule"),
         F.when(valid, year).alias("year"),
         F.when(valid, precision).alias("precision"),
@@ -190,7 +206,6 @@ def with_parsed_date(df: DataFrame, text_col: str, out: str) -> DataFrame:
         F.when(valid, bound).alias("bound"),
         F.when(valid, qualifiers).alias("qualifiers"),
     )
-    return staged.withColumn(out, parsed).drop(r, y, a, p)
 
 
 def date_clauses(parsed: Column, mode: Column) -> Column:

@@ -43,7 +43,7 @@ def class_members(triples: DataFrame, root: str) -> DataFrame:
     The classes below the root are found breadth-first over 'subclass of' edges, one join per
     level of the hierarchy (not per row); each level keeps only classes not seen before, so
     cycles end the loop. ``hops`` is the least number of subclass links from one of the item's
-    classes to the root. Each level is checkpointed to keep the plan short.
+    classes to the root. Each level is persisted, and every fourth checkpointed to keep the plan short.
     """
     spark = triples.sparkSession
     edges = (
@@ -63,11 +63,15 @@ def class_members(triples: DataFrame, root: str) -> DataFrame:
             .distinct()
             .join(seen.select("cls"), "cls", "left_anti")
             .withColumn("hops", F.lit(level))
-            .checkpoint(eager=True)
         )
+        # Every few levels the lineage is cut by a reliable checkpoint; in between the level is
+        # only persisted. One job per level either way.
+        found = found.checkpoint(eager=True) if level % 4 == 0 else found.persist(StorageLevel.MEMORY_AND_DISK)
         if found.isEmpty():
             break
-        seen = seen.unionByName(found).checkpoint(eager=True)
+        seen = seen.unionByName(found)
+        if level % 4 == 0:
+            seen = seen.checkpoint(eager=True)
         frontier = found
     classes = seen
     instances = triples.filter(F.col("predicate") == profile.P_INSTANCE_OF).select(

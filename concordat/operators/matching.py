@@ -17,18 +17,20 @@ from concordat.operators.graph import lowest_item_key
 from concordat.operators.shape import bounded_broadcast
 
 
-def lookup(facts: DataFrame, dim: DataFrame, left_on: str, right_on: str) -> DataFrame:
+def lookup(facts: DataFrame, dim: DataFrame, left_on: str, right_on: str, rows: int | None = None) -> DataFrame:
     """Left lookup of a dimension that holds each key at most once; never multiplies rows."""
-    d = bounded_broadcast(dim)
+    d = bounded_broadcast(dim, rows=rows)
     return facts.join(d, facts[left_on] == d[right_on], "left").drop(d[right_on])
 
 
 def cascade_match(facts: DataFrame, catalogue: DataFrame, tiers: list[tuple[str, str, str]],
-                  item_col: str, out: str = "match_id", tier_col: str = "tier") -> DataFrame:
+                  item_col: str, out: str = "match_id", tier_col: str = "tier",
+                  catalogue_rows: int | None = None) -> DataFrame:
     """Fallback matching: the first tier with a hit wins; within it, the lowest item number.
 
     ``tiers``: (tier name, fact column, catalogue column). Null and '' keys never match.
-    Unmatched rows stay with null ``out`` and ``tier_col``.
+    Unmatched rows stay with null ``out`` and ``tier_col``. Each tier's lookup has at most as
+    many rows as the catalogue, so ``catalogue_rows`` (a measured count) decides the broadcasts.
     """
     result = facts
     picked: list[tuple[str, str]] = []
@@ -40,7 +42,8 @@ def cascade_match(facts: DataFrame, catalogue: DataFrame, tiers: list[tuple[str,
             .agg(F.min(lowest_item_key(F.col(item_col))).alias("__b"))
             .select(f"__k{i}", F.col("__b.item").alias(f"__m{i}"))
         )
-        result = result.join(bounded_broadcast(best), F.col(fact_col) == F.col(f"__k{i}"), "left").drop(f"__k{i}")
+        result = result.join(bounded_broadcast(best, rows=catalogue_rows), F.col(fact_col) == F.col(f"__k{i}"),
+                             "left").drop(f"__k{i}")
         picked.append((name, f"__m{i}"))
     match = F.coalesce(*[F.col(m) for _, m in picked])
     tier = None
@@ -54,7 +57,7 @@ def search_name(name: Column) -> Column:
     return F.replace(name, F.lit("Domkanoniker"), F.lit("Domherr"))
 
 
-def label_candidates(keys: DataFrame, catalogue: DataFrame) -> DataFrame:
+def label_candidates(keys: DataFrame, catalogue: DataFrame, catalogue_rows: int | None = None) -> DataFrame:
     """Offices at an institution: catalogue labels equal to ``search name + ' ' + institution``.
 
     ``keys``: distinct (name, institution); ``catalogue``: (fg_inst_role_id, inst_role).
@@ -63,7 +66,9 @@ def label_candidates(keys: DataFrame, catalogue: DataFrame) -> DataFrame:
     k = keys.filter(F.col("name").isNotNull() & F.col("institution").isNotNull()).withColumn(
         "search_label", F.concat(search_name(F.col("name")), F.lit(" "), F.col("institution"))
     )
-    cat = bounded_broadcast(catalogue.select(F.col("inst_role").alias("search_label"), F.col("fg_inst_role_id").alias("candidate")))
+    cat = bounded_broadcast(
+        catalogue.select(F.col("inst_role").alias("search_label"), F.col("fg_inst_role_id").alias("candidate")),
+        rows=catalogue_rows)
     return k.join(cat, "search_label").select("name", "institution", "search_label", "candidate").distinct()
 
 
@@ -81,7 +86,25 @@ def pattern_role(name: Column, place: Column) -> Column:
     ).otherwise(name)
 
 
-def pattern_candidates(keys: DataFrame, catalogue: DataFrame) -> DataFrame:
+def label_prefixes(catalogue: DataFrame) -> DataFrame:
+    """Every prefix of every catalogue label → candidate, role (the prefix), rest (what follows).
+
+    One row per prefix length, a fixed factor of the catalogue; it turns "label starts with role"
+    into an equi-join on ``role``.
+    """
+    label = F.col("inst_role")
+    return catalogue.select(
+        F.col("fg_inst_role_id").alias("candidate"), label,
+        F.explode(F.sequence(F.lit(0), F.length(label))).alias("__n"),
+    ).select(
+        "candidate",
+        F.substring(label, F.lit(1), F.col("__n")).alias("role"),
+        F.substring(label, F.col("__n") + 1, F.lit(1 << 30)).alias("rest"),
+    )
+
+
+def pattern_candidates(keys: DataFrame, catalogue: DataFrame, prefixes: DataFrame | None = None,
+                       prefix_rows: int | None = None) -> DataFrame:
     """Diocesan offices without institution: labels that start with the role and whose remainder
     contains the place, both literal and case-sensitive.
 
@@ -96,20 +119,13 @@ def pattern_candidates(keys: DataFrame, catalogue: DataFrame) -> DataFrame:
         .withColumn("place", pattern_place(F.col("name"), F.col("diocese")))
         .withColumn("role", pattern_role(F.col("name"), F.col("place")))
     )
-    label = F.col("inst_role")
-    prefixes = catalogue.select(
-        F.col("fg_inst_role_id").alias("candidate"), label,
-        F.explode(F.sequence(F.lit(0), F.length(label))).alias("__n"),
-    ).select(
-        "candidate",
-        F.substring(label, F.lit(1), F.col("__n")).alias("role"),
-        F.substring(label, F.col("__n") + 1, F.lit(1 << 30)).alias("rest"),
-    )
+    if prefixes is None:
+        prefixes = label_prefixes(catalogue)
     special_name, special_place, special_item = profile.SALZBURG_ARCHBISHOP
     is_special = (F.col("name") == special_name) & (F.col("place") == special_place)
     general = (
         k.filter(~is_special)
-        .join(bounded_broadcast(prefixes), "role")
+        .join(bounded_broadcast(prefixes, rows=prefix_rows), "role")
         .filter(F.instr(F.col("rest"), F.col("place")) > 0)
         .select("name", "diocese", "role", "place", "candidate")
     )

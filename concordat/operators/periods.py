@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from concordat.functions.dates import date_clauses, with_parsed_date
+from concordat.functions.dates import date_clauses, with_parsed_date, with_parsed_dates
 
 
 def normalize_dates(df: DataFrame, col: str, out: str = "date") -> DataFrame:
@@ -22,7 +22,7 @@ def normalize_periods(df: DataFrame, begin: str = "date_begin", end: str = "date
     both = b.isNotNull() & e.isNotNull()
     mode_b = F.when(both, F.lit("BEGIN")).otherwise(F.lit("ONLY"))
     mode_e = F.when(both, F.lit("END")).otherwise(F.lit("ONLY"))
-    parsed = with_parsed_date(with_parsed_date(df, begin, "__pb"), end, "__pe")
+    parsed = with_parsed_dates(df, [(begin, "__pb"), (end, "__pe")])
     err_b = F.col("__pb.error")
     err_e = F.col("__pe.error")
     error = F.coalesce(err_b, err_e)
@@ -30,9 +30,10 @@ def normalize_periods(df: DataFrame, begin: str = "date_begin", end: str = "date
         F.when(b.isNull(), F.array().cast("array<struct<property:string,value:string>>")).otherwise(date_clauses(F.col("__pb"), mode_b)),
         F.when(e.isNull(), F.array().cast("array<struct<property:string,value:string>>")).otherwise(date_clauses(F.col("__pe"), mode_e)),
     )
-    return (
-        parsed.withColumn("clauses", F.when(error.isNull(), clauses))
-        .withColumn("failing_text", F.when(err_b.isNotNull(), b).when(err_e.isNotNull(), e))
-        .withColumn("error", error)
-        .drop("__pb", "__pe")
+    keep = [c for c in parsed.columns if c not in ("__pb", "__pe", "clauses", "failing_text", "error")]
+    return parsed.select(
+        *keep,
+        F.when(error.isNull(), clauses).alias("clauses"),
+        F.when(err_b.isNotNull(), b).when(err_e.isNotNull(), e).alias("failing_text"),
+        error.alias("error"),
     )

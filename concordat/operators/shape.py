@@ -29,14 +29,24 @@ def with_group_size(df: DataFrame, keys: list[str], name: str = "n") -> DataFram
     return df.join(counts, cond, "inner").drop(*alias.values())
 
 
-def bounded_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast a lookup table only after measuring that it holds at most ``limit`` rows.
+def measured(df: DataFrame) -> tuple[DataFrame, int]:
+    """Persist a table and count it once; the count bounds every table derived from it by
+    filtering, projection or grouping."""
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    return kept, kept.count()
+
 
-    The table is persisted first so the measurement and the join read it once. Beyond the
-    limit the table is returned unhinted and the join shuffles both sides.
+def bounded_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT, rows: int | None = None) -> DataFrame:
+    """Broadcast a lookup table only when it holds at most ``limit`` rows.
+
+    ``rows`` is a proven upper bound on its row count (for instance the measured size of the
+    table it was derived from); without one the table is persisted and counted first, so the
+    measurement and the join read it once. Beyond the limit the table is returned unhinted and the
+    join shuffles both sides.
     """
-    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
-    return F.broadcast(kept) if kept.count() <= limit else kept
+    if rows is None:
+        df, rows = measured(df)
+    return F.broadcast(df) if rows <= limit else df
 
 
 def with_sequence(df: DataFrame, order: list[Column], name: str = "seq") -> DataFrame:

@@ -20,7 +20,7 @@ from concordat import profile
 from concordat.functions.text import tab_join
 from concordat.operators import extracts, graph, matching, quality
 from concordat.operators.periods import normalize_periods
-from concordat.operators.shape import bounded_broadcast, deny
+from concordat.operators.shape import bounded_broadcast, deny, measured
 from concordat.sources.snapshot import Snapshot
 
 DIOCESE_TIERS = [
@@ -31,24 +31,80 @@ DIOCESE_TIERS = [
 
 
 class Catalogues:
-    """The graph and role catalogues the office gates look things up in."""
+    """The graph and role catalogues the office gates look things up in.
+
+    Each is built on first use, persisted and counted once; the count is the proven size bound
+    that decides whether it (or a table derived from it) is broadcast.
+    """
 
     def __init__(self, s: Snapshot):
-        triples = s.fg_triples
-        self.institutions, self.institution_review = graph.institutions(triples)
-        self.dioceses = graph.diocese_catalogue(triples)
-        self.institution_roles = graph.institution_role_catalogue(triples)
-        self.roles, self.ambiguous_roles = quality.drop_ambiguous(
-            extracts.role_export_rows(s.wiag_roles, s.wiag_url_external), "name")
-        self.glossary = graph.glossary(triples)
+        self._s = s
+        self._built: dict[str, tuple[DataFrame, int]] = {}
+
+    def _get(self, name: str, build) -> tuple[DataFrame, int]:
+        if name not in self._built:
+            self._built[name] = measured(build())
+        return self._built[name]
+
+    @property
+    def institutions(self) -> tuple[DataFrame, int]:
+        return self._get("institutions", lambda: graph.institutions(self._s.fg_triples)[0])
+
+    @property
+    def institution_review(self) -> DataFrame:
+        return graph.institutions(self._s.fg_triples)[1]
+
+    @property
+    def dioceses(self) -> tuple[DataFrame, int]:
+        return self._get("dioceses", lambda: graph.diocese_catalogue(self._s.fg_triples))
+
+    @property
+    def institution_roles(self) -> tuple[DataFrame, int]:
+        return self._get("institution_roles", lambda: graph.institution_role_catalogue(self._s.fg_triples))
+
+    @property
+    def institution_role_prefixes(self) -> tuple[DataFrame, int]:
+        return self._get("institution_role_prefixes",
+                         lambda: matching.label_prefixes(self.institution_roles[0]))
+
+    def _role_split(self):
+        return quality.drop_ambiguous(extracts.role_export_rows(self._s.wiag_roles, self._s.wiag_url_external), "name")
+
+    @property
+    def roles(self) -> tuple[DataFrame, int]:
+        return self._get("roles", lambda: self._role_split()[0])
+
+    @property
+    def ambiguous_roles(self) -> DataFrame:
+        return self._role_split()[1]
+
+    @property
+    def glossary(self) -> DataFrame:
+        return graph.glossary(self._s.fg_triples)
+
+    def role_lookup(self, offices: DataFrame) -> DataFrame:
+        """Offices with role_id and role_fg_id of their role name (unambiguous roles only)."""
+        roles, rows = self.roles
+        r = roles.select(F.col("name").alias("__role_name"), F.col("id").alias("role_id"),
+                         F.col("factgrid_id").alias("role_fg_id"))
+        return offices.join(bounded_broadcast(r, rows=rows), offices["name"] == F.col("__role_name"), "left").drop(
+            "__role_name")
+
+    def institution_lookup(self, offices: DataFrame) -> DataFrame:
+        """Offices with fg_institution_id of their institution number."""
+        inst, rows = self.institutions
+        return matching.lookup(offices, inst.select("fg_institution_id", "fg_gsn_id"), "institution_id", "fg_gsn_id",
+                               rows=rows)
 
 
 # ---------------------------------------------------------------- place gate
 
 def with_places(offices: DataFrame, cat: Catalogues) -> DataFrame:
     """Add fg_institution_id (by institution number) and fg_diocese_id with its tier."""
-    o = matching.lookup(offices, cat.institutions.select("fg_institution_id", "fg_gsn_id"), "institution_id", "fg_gsn_id")
-    return matching.cascade_match(o, cat.dioceses, DIOCESE_TIERS, "fg_diocese_id", out="fg_diocese_id", tier_col="tier")
+    o = cat.institution_lookup(offices)
+    dioceses, rows = cat.dioceses
+    return matching.cascade_match(o, dioceses, DIOCESE_TIERS, "fg_diocese_id", out="fg_diocese_id", tier_col="tier",
+                                  catalogue_rows=rows)
 
 
 def place_reasons() -> F.Column:
@@ -81,12 +137,22 @@ def resolution(offices: DataFrame, cat: Catalogues) -> tuple[DataFrame, DataFram
     → (resolution by key, label candidates, pattern candidates).
     """
     keys = offices.select("name", "institution", "diocese").distinct()
-    label = matching.label_candidates(keys.select("name", "institution").distinct(), cat.institution_roles)
-    pattern = matching.pattern_candidates(
-        keys.filter(F.col("institution").isNull()).select("name", "diocese").distinct(), cat.institution_roles)
+    label = label_candidates(keys.select("name", "institution").distinct(), cat)
+    pattern = pattern_candidates(keys.filter(F.col("institution").isNull()).select("name", "diocese").distinct(), cat)
     return matching.resolve_matches(keys, label, pattern), label, pattern
 
 
+def label_candidates(keys: DataFrame, cat: Catalogues) -> DataFrame:
+    roles, rows = cat.institution_roles
+    return matching.label_candidates(keys, roles, rows)
+
+
+def pattern_candidates(keys: DataFrame, cat: Catalogues) -> DataFrame:
+    roles, _ = cat.institution_roles
+    prefixes, rows = cat.institution_role_prefixes
+    return matching.pattern_candidates(keys, roles, prefixes, rows)
+
+
 def _key_join(offices: DataFrame, keyed: DataFrame, cols: list[str]) -> DataFrame:
     k = bounded_broadcast(keyed.select([F.col(c).alias(f"__{c}") for c in cols] +
                                        [c for c in keyed.columns if c not in cols]))
@@ -107,10 +173,7 @@ def annotate_offices(s: Snapshot, cat: Catalogues | None = None) -> DataFrame:
     """
     cat = cat or Catalogues(s)
     offices = s.wiag_offices
-    o = with_place_gate(offices, cat)
-    roles = cat.roles.select(F.col("name").alias("__role_name"), F.col("id").alias("role_id"),
-                             F.col("factgrid_id").alias("role_fg_id"))
-    o = o.join(bounded_broadcast(roles), o["name"] == F.col("__role_name"), "left").drop("__role_name")
+    o = cat.role_lookup(with_place_gate(offices, cat))
     res, _, _ = resolution(offices, cat)
     o = _key_join(o, res, ["name", "institution", "diocese"])
     o = normalize_periods(o).withColumnRenamed("error", "date_error")
@@ -129,8 +192,7 @@ def institution_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each office with the graph institution item of its institution number."""
     s = Snapshot(spark, data_dir)
     cat = Catalogues(s)
-    o = matching.lookup(s.wiag_offices.select("id", "institution_id", "institution"),
-                        cat.institutions.select("fg_institution_id", "fg_gsn_id"), "institution_id", "fg_gsn_id")
+    o = cat.institution_lookup(s.wiag_offices.select("id", "institution_id", "institution"))
     return o.select("id", "institution_id", "institution", "fg_institution_id")
 
 
@@ -138,8 +200,9 @@ def diocese_cascade_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each office's graph diocese by WIAG ID, else label, else alias, with the winning tier."""
     s = Snapshot(spark, data_dir)
     cat = Catalogues(s)
-    o = matching.cascade_match(s.wiag_offices.select("id", "diocese", "diocese_id"), cat.dioceses, DIOCESE_TIERS,
-                               "fg_diocese_id", out="fg_diocese_id", tier_col="tier")
+    dioceses, rows = cat.dioceses
+    o = matching.cascade_match(s.wiag_offices.select("id", "diocese", "diocese_id"), dioceses, DIOCESE_TIERS,
+                               "fg_diocese_id", out="fg_diocese_id", tier_col="tier", catalogue_rows=rows)
     return o.select("id", "diocese", "diocese_id", "fg_diocese_id", "tier")
 
 
@@ -168,7 +231,7 @@ def office_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drop_ambiguous_roles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Roles whose name occurs once in the role export; repeated names are removed entirely."""
-    return Catalogues(Snapshot(spark, data_dir)).roles
+    return Catalogues(Snapshot(spark, data_dir)).roles[0]
 
 
 def unknown_role_references(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -194,7 +257,7 @@ def institution_role_label_match(spark: SparkSession, data_dir: str) -> DataFram
     s = Snapshot(spark, data_dir)
     cat = Catalogues(s)
     offices = s.wiag_offices.select("id", "name", "institution")
-    label = matching.label_candidates(offices.select("name", "institution").distinct(), cat.institution_roles)
+    label = label_candidates(offices.select("name", "institution").distinct(), cat)
     return offices.join(label, ["name", "institution"]).select("id", "search_label", "candidate").distinct()
 
 
@@ -203,7 +266,7 @@ def institution_role_pattern_match(spark: SparkSession, data_dir: str) -> DataFr
     s = Snapshot(spark, data_dir)
     cat = Catalogues(s)
     offices = s.wiag_offices.filter(F.col("institution").isNull()).select("id", "name", "diocese")
-    pattern = matching.pattern_candidates(offices.select("name", "diocese").distinct(), cat.institution_roles)
+    pattern = pattern_candidates(offices.select("name", "diocese").distinct(), cat)
     return offices.join(pattern, ["name", "diocese"]).select("id", "role", "place", "candidate").distinct()
 
 
@@ -261,10 +324,7 @@ def new_institutions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _kept_with_roles(s: Snapshot, cat: Catalogues) -> DataFrame:
-    o = with_place_gate(s.wiag_offices, cat).filter(F.col("kept"))
-    roles = cat.roles.select(F.col("name").alias("__role_name"), F.col("id").alias("role_id"),
-                             F.col("factgrid_id").alias("role_fg_id"))
-    return o.join(bounded_broadcast(roles), o["name"] == F.col("__role_name"), "left").drop("__role_name")
+    return cat.role_lookup(with_place_gate(s.wiag_offices, cat).filter(F.col("kept")))
 
 
 def role_rows(s: Snapshot, cat: Catalogues) -> DataFrame:
