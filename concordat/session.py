@@ -50,6 +50,30 @@ def shared_dir(spark: SparkSession) -> str:
     return path
 
 
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers (for the jobs that run pandas code there).
+
+    Zips the installed package once per session and adds it like ``--py-files`` would; a cluster
+    that installs the package on every node does not need it, and it does no harm there.
+    """
+    key = "spark.concordat.shipped"
+    if spark.conf.get(key, "false") == "true":
+        return
+    import concordat
+    import zipfile
+
+    root = os.path.dirname(os.path.abspath(concordat.__file__))
+    target = os.path.join(tempfile.mkdtemp(prefix="concordat-pkg-"), "concordat.zip")
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as z:
+        for folder, _dirs, files in os.walk(root):
+            for f in files:
+                if f.endswith(".py"):
+                    full = os.path.join(folder, f)
+                    z.write(full, os.path.relpath(full, os.path.dirname(root)))
+    spark.sparkContext.addPyFile(target)
+    spark.conf.set(key, "true")
+
+
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder name under the shared folder for one run of one job."""
     base = shared_dir(spark)
