@@ -72,8 +72,13 @@ WHERE role_group_fq_id IN ({EXPORTED_GROUPS_SQL}) AND person_id IS NOT NULL GROU
 
 def office_group_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Offices and distinct persons per counted role group, zeros included, plus 'other'."""
-    offices = Snapshot(spark, data_dir).wiag_offices
-    expected = spark.createDataFrame([(g,) for g in profile.COUNTED_GROUPS], "role_group_fq_id string")
+    return group_counts(Snapshot(spark, data_dir))
+
+
+def group_counts(s: Snapshot) -> DataFrame:
+    """The check before an import: offices and persons per counted role group."""
+    offices = s.wiag_offices
+    expected = s.spark.createDataFrame([(g,) for g in profile.COUNTED_GROUPS], "role_group_fq_id string")
     counts = quality.outcome_counts(offices, "role_group_fq_id", expected=expected, other="other",
                                     distinct_of="person_id")
     return counts.select(
@@ -98,7 +103,10 @@ def _candidates(s: Snapshot) -> DataFrame:
 
 def persons_without_offices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Persons to create who hold no office: a review set, so they are not silently dropped."""
-    s = Snapshot(spark, data_dir)
+    return without_offices(Snapshot(spark, data_dir))
+
+
+def without_offices(s: Snapshot) -> DataFrame:
     holders = s.wiag_offices.select(F.col("person_id").alias("id"))
     return _candidates(s).join(holders, "id", "left_anti").select("id", "displayname", "biographical_dates")
 
