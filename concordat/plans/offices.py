@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from concordat import profile
 from concordat.functions.text import tab_join
-from concordat.operators import extracts, graph, matching, quality
+from concordat.operators import extracts, graph, matching, quality, translation
 from concordat.operators.periods import normalize_periods
 from concordat.operators.shape import bounded_broadcast, deny, measured
 from concordat.sources.snapshot import Snapshot
@@ -362,6 +362,19 @@ def translations(s: Snapshot, cat: Catalogues) -> DataFrame:
     return wanted.join(gl, "lde", "left").select("context", "lde", "len", F.col("len").isNull().alias("pending"))
 
 
+def machine_translate_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pending labels (no German–English pair in the graph) translated by a phrase table learned
+    from the graph's label pairs → context, lde, len."""
+    s = Snapshot(spark, data_dir)
+    pending = translations(s, Catalogues(s)).filter(F.col("pending")).select(
+        "context", "lde",
+        F.when(F.col("context") == "role", F.lit(profile.Q_ROLE)).otherwise(F.lit(profile.Q_INSTITUTION_ROLE)).alias("cls"))
+    pairs = translation.label_pairs(s.fg_triples)
+    phrases = translation.learn_phrases(pairs)
+    prefixes = translation.learn_copy_prefixes(pairs)
+    return translation.translate(pending, phrases, prefixes=prefixes).select("context", "lde", "len")
+
+
 def translate_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """English labels for new roles and institution roles from the graph's label pairs; the rest pending."""
     s = Snapshot(spark, data_dir)
