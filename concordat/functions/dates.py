@@ -131,11 +131,12 @@ def _year(t: Column, rule: Column) -> Column:
 
 
 def with_parsed_date(df: DataFrame, text_col: str, out: str) -> DataFrame:
-    """Add ``out`` = struct<rule, year, precision, time, error, bound, qualifiers> parsed from ``text_col``.
+    """Add ``out`` = struct<rule, year, precision, time, error, bound, text_qualifier, coded> parsed
+    from ``text_col``.
 
-    ``qualifiers`` is an ordered array of struct<kind ('coded' or 'text'), value>; the text
-    qualifier holds the whole input in double quotes. For a lone '?' every field is null; for an
-    error only ``error`` is set.
+    ``text_qualifier`` is the whole input in double quotes when the date needs a text note, and
+    ``coded`` the ordered coded qualifier items otherwise (see ``qualifier_values``). For a lone
+    '?' every field is null; for an error only ``error`` is set.
     """
     return with_parsed_dates(df, [(text_col, out)])
 
@@ -163,9 +164,10 @@ def with_parsed_dates(df: DataFrame, pairs: list[tuple[str, str]]) -> DataFrame:
 
 
 def _parsed(t: Column, rule: Column, year: Column, ante: Column, post: Column) -> Column:
-    unknown = t == "?"
+    unknown = F.coalesce(t == "?", F.lit(True))
     error = (
-        F.when(ante & post, F.lit("both_bounds"))
+        F.when(t.isNull(), F.lit(None))
+        .when(ante & post, F.lit("both_bounds"))
         .when(unknown, F.lit(None))
         .when(rule.isNull() | year.isNull(), F.lit("no_rule"))
         .when(year < 1, F.lit("bad_year"))
@@ -178,24 +180,31 @@ def _parsed(t: Column, rule: Column, year: Column, ante: Column, post: Column) -
     )
     bound = F.when(ante, F.lit("ante")).when(post, F.lit("post"))
 
-    def coded(q):
-        return F.struct(F.lit("coded").alias("kind"), F.lit(q).alias("value"))
-
-    text_q = F.struct(F.lit("text").alias("kind"), F.concat(F.lit('"'), t, F.lit('"')).alias("value"))
-    empty = F.array().cast("array<struct<kind:string,value:string>>")
-    rule13_coded = F.filter(
-        F.array(
-            F.when(_group(t, 13, 1) != "", coded(Q_LIKELY)),
-            F.when(_group(t, 13, 5) != "", coded(Q_CIRCA)),
-            F.when(_group(t, 13, 3) != "", F.when(ante, coded(Q_SHORTLY_BEFORE)).otherwise(coded(Q_SHORTLY_AFTER))),
-        ),
-        lambda q: q.isNotNull(),
+    text_q = F.concat(F.lit('"'), t, F.lit('"'))
+    empty = F.array().cast("array<string>")
+
+    def when_one(cond: Column, value: Column) -> Column:
+        return F.when(cond, F.array(value)).otherwise(empty)
+
+    # Rule 13's coded qualifiers in their fixed order: likely, circa, shortly before/after.
+    rule13_coded = F.concat(
+        when_one(_group(t, 13, 1) != "", F.lit(Q_LIKELY)),
+        when_one(_group(t, 13, 5) != "", F.lit(Q_CIRCA)),
+        when_one(_group(t, 13, 3) != "", F.when(ante, F.lit(Q_SHORTLY_BEFORE)).otherwise(F.lit(Q_SHORTLY_AFTER))),
+    )
+    consecutive = _num(t, 12, 2) - _num(t, 12, 1) == 1
+    question = _group(t, 13, 8) != ""
+    # Text qualifier (the quoted input) or coded qualifiers; never both.
+    text_qualifier = (
+        F.when(rule.isin(1, 7), F.lit(None))
+        .when(rule == 12, F.when(consecutive, F.lit(None)).otherwise(text_q))
+        .when(rule == 13, F.when(question, text_q))
+        .otherwise(text_q)
     )
-    qualifiers = (
-        F.when(rule.isin(1, 7), empty)
-        .when(rule == 12, F.when(_num(t, 12, 2) - _num(t, 12, 1) == 1, F.array(coded(Q_OR_NEXT_YEAR))).otherwise(F.array(text_q)))
-        .when(rule == 13, F.when(_group(t, 13, 8) != "", F.array(text_q)).otherwise(rule13_coded))
-        .otherwise(F.array(text_q))
+    coded = (
+        F.when(rule == 12, when_one(consecutive, F.lit(Q_OR_NEXT_YEAR)))
+        .when(rule == 13, F.when(question, empty).otherwise(rule13_coded))
+        .otherwise(empty)
     )
     return F.struct(
         F.when(valid, rule).alias("rule"),
@@ -204,7 +213,30 @@ def _parsed(t: Column, rule: Column, year: Column, ante: Column, post: Column) -
         F.when(valid, time).alias("time"),
         error.alias("error"),
         F.when(valid, bound).alias("bound"),
-        F.when(valid, qualifiers).alias("qualifiers"),
+        F.when(valid, text_qualifier).alias("text_qualifier"),
+        F.when(valid, coded).alias("coded"),
+    )
+
+
+def qualifier_values(parsed: Column) -> Column:
+    """The ordered qualifiers of a parsed date: [quoted text] or the coded items; null if invalid."""
+    text = parsed.getField("text_qualifier")
+    return F.when(text.isNotNull(), F.array(text)).otherwise(parsed.getField("coded"))
+
+
+def _mode_property(mode: Column, index: int) -> Column:
+    expr = None
+    for m, props in MODE_PROPERTIES.items():
+        expr = F.when(mode == m, F.lit(props[index])) if expr is None else expr.when(mode == m, F.lit(props[index]))
+    return expr
+
+
+def _date_property(parsed: Column, mode: Column) -> Column:
+    bound = parsed.getField("bound")
+    return (
+        F.when(bound == "ante", _mode_property(mode, 1))
+        .when(bound == "post", _mode_property(mode, 2))
+        .otherwise(_mode_property(mode, 0))
     )
 
 
@@ -213,25 +245,28 @@ def date_clauses(parsed: Column, mode: Column) -> Column:
 
     First the date property chosen by mode and bound with the time literal, then one pair per
     qualifier (coded or text property of the mode). Empty for a lone '?' or a missing text.
+    Built from plain array expressions (no lambdas), so it stays inside generated code.
     """
-    def prop(index: int) -> Column:
-        expr = None
-        for m, props in MODE_PROPERTIES.items():
-            expr = F.when(mode == m, F.lit(props[index])) if expr is None else expr.when(mode == m, F.lit(props[index]))
-        return expr
-
-    date_prop = (
-        F.when(parsed.getField("bound") == "ante", prop(1))
-        .when(parsed.getField("bound") == "post", prop(2))
-        .otherwise(prop(0))
-    )
-    head = F.array(F.struct(date_prop.alias("property"), parsed.getField("time").alias("value")))
-    quals = F.transform(
-        parsed.getField("qualifiers"),
-        lambda q: F.struct(
-            F.when(q.getField("kind") == "coded", prop(3)).otherwise(prop(4)).alias("property"),
-            q.getField("value").alias("value"),
-        ),
-    )
-    empty = F.array().cast("array<struct<property:string,value:string>>")
+    pair = "array<struct<property:string,value:string>>"
+    head = F.array(F.struct(_date_property(parsed, mode).alias("property"), parsed.getField("time").alias("value")))
+    text = parsed.getField("text_qualifier")
+    coded = parsed.getField("coded")
+    coded_pairs = F.arrays_zip(F.array_repeat(_mode_property(mode, 3), F.size(coded)), coded).cast(pair)
+    text_pair = F.array(F.struct(_mode_property(mode, 4).alias("property"), text.alias("value")))
+    quals = F.when(text.isNotNull(), text_pair).otherwise(coded_pairs)
+    empty = F.array().cast(pair)
     return F.when(parsed.getField("time").isNull(), empty).otherwise(F.concat(head, quals))
+
+
+def clause_text(parsed: Column, mode: Column) -> Column:
+    """The same clauses rendered as statement text: TAB property TAB value for each pair ('' if none)."""
+    text = parsed.getField("text_qualifier")
+    coded = parsed.getField("coded")
+    coded_prop = F.concat(F.lit("\t"), _mode_property(mode, 3), F.lit("\t"))
+    head = F.concat(F.lit("\t"), _date_property(parsed, mode), F.lit("\t"), parsed.getField("time"))
+    quals = (
+        F.when(text.isNotNull(), F.concat(F.lit("\t"), _mode_property(mode, 4), F.lit("\t"), text))
+        .when(F.size(coded) > 0, F.concat(coded_prop, F.replace(F.array_join(coded, "\u0001"), F.lit("\u0001"), coded_prop)))
+        .otherwise(F.lit(""))
+    )
+    return F.when(parsed.getField("time").isNull(), F.lit("")).otherwise(F.concat(head, quals))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from concordat.functions.dates import with_parsed_date
+from concordat.functions.dates import qualifier_values, with_parsed_date
 from concordat.operators.periods import normalize_periods
 from concordat.sources.snapshot import Snapshot
 
@@ -36,7 +36,7 @@ def date_bounds_qualifiers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct date text with its bound and ordered qualifiers (coded items or quoted text)."""
     return _parsed_texts(spark, data_dir).select(
         "text", F.col("p.bound").alias("bound"),
-        F.transform(F.col("p.qualifiers"), lambda q: q.getField("value")).alias("qualifiers"),
+        qualifier_values(F.col("p")).alias("qualifiers"),
     )
 
 

@@ -287,9 +287,8 @@ def statement_line(annotated: DataFrame) -> DataFrame:
     """Emitted offices → id, line: person, office property, institution role, source, date clauses."""
     head = tab_join(F.col("factgrid"), F.lit(profile.P_OFFICE), F.col("match_id"), F.lit(profile.S_SOURCE),
                     F.concat(F.lit('"'), F.col("person_id"), F.lit('"')))
-    pairs = F.transform(F.col("clauses"), lambda c: F.concat(F.lit("\t"), c.getField("property"), F.lit("\t"), c.getField("value")))
     return annotated.filter(F.col("blocked_by").isNull()).select(
-        "id", F.concat(head, F.array_join(pairs, "")).alias("line"))
+        "id", F.concat(head, F.col("clause_text")).alias("line"))
 
 
 def office_statements(spark: SparkSession, data_dir: str) -> DataFrame:
