@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-CORRUPT = "_corrupt_record"
 
 OFFICE_EXPORT_SCHEMA = T.StructType([
     T.StructField("id", T.LongType()),
@@ -40,15 +39,18 @@ ROLE_EXPORT_SCHEMA = T.StructType([
 
 def read_export(spark: SparkSession, path: str, schema: T.StructType, sep: str = ",", header: bool = True,
                 null_token: str = "", multi_line: bool = False) -> tuple[DataFrame, DataFrame]:
-    """Read a CSV export → (rows with an ``ok`` flag, rejected rows with ``reason`` and ``raw``).
+    """Read a CSV export → (typed rows with an ``ok`` flag, rejected rows with ``reason`` and ``raw``).
 
     Cells are bound to the declared columns by position (the header, when present, is skipped,
-    never trusted for names). A quoted empty cell is ''. ``multi_line`` is needed only when
-    values contain line breaks; it reads each file in one task, so it is off by default.
+    never trusted for names). A quoted empty cell is ''. Every cell is read as text and then cast
+    to its declared type; a cell that does not cast leaves null in the typed row, ``ok`` false, and
+    the row also goes to the rejects with the failing columns named and the raw cells joined by
+    the separator. ``multi_line`` is needed only when values contain line breaks; it reads each
+    file in one task, so it is off by default.
     """
-    with_corrupt = T.StructType(schema.fields + [T.StructField(CORRUPT, T.StringType())])
-    df = (
-        spark.read.schema(with_corrupt)
+    text_schema = T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields])
+    raw = (
+        spark.read.schema(text_schema)
         .option("sep", sep)
         .option("header", str(header).lower())
         .option("nullValue", null_token)
@@ -56,17 +58,27 @@ def read_export(spark: SparkSession, path: str, schema: T.StructType, sep: str =
         .option("quote", '"')
         .option("escape", '"')
         .option("mode", "PERMISSIVE")
-        .option("columnNameOfCorruptRecord", CORRUPT)
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
         .option("multiLine", str(multi_line).lower())
         .option("encoding", "UTF-8")
         .csv(path)
     )
-    rows = df.withColumn("ok", F.col(CORRUPT).isNull())
-    rejected = rows.filter(~F.col("ok")).select(
-        *[f.name for f in schema.fields], F.lit("typing").alias("reason"), F.col(CORRUPT).alias("raw"))
-    return rows.drop(CORRUPT), rejected
+    typed = [
+        (F.col(f.name) if isinstance(f.dataType, T.StringType) else F.col(f.name).try_cast(f.dataType)).alias(f.name)
+        for f in schema.fields
+    ]
+    failed = F.concat_ws(",", *[
+        F.when(F.col(f.name).isNotNull() & F.col(f.name).try_cast(f.dataType).isNull(), F.lit(f.name))
+        for f in schema.fields if not isinstance(f.dataType, T.StringType)
+    ])
+    checked = raw.select("*", failed.alias("__failed"))
+    rows = checked.select(*typed, (F.col("__failed") == "").alias("ok"))
+    rejected = checked.filter(F.col("__failed") != "").select(
+        *typed, F.concat(F.lit("typing: "), F.col("__failed")).alias("reason"),
+        F.concat_ws(sep, *[F.coalesce(F.col(f.name), F.lit(null_token)) for f in schema.fields]).alias("raw"),
+    )
+    return rows, rejected
 
 
 def write_export(df: DataFrame, path: str, sep: str = ",", header: bool = True, null_token: str = "") -> None:
