@@ -129,12 +129,11 @@ def pattern_candidates(keys: DataFrame, catalogue: DataFrame, prefixes: DataFram
         .filter(F.instr(F.col("rest"), F.col("place")) > 0)
         .select("name", "diocese", "role", "place", "candidate")
     )
-    in_catalogue = catalogue.filter(F.col("fg_inst_role_id") == special_item).select(
-        F.col("fg_inst_role_id").alias("candidate"))
+    # The fixed item is a candidate only if the catalogue holds it: one look-up, no join.
+    in_catalogue = not catalogue.filter(F.col("fg_inst_role_id") == special_item).limit(1).isEmpty()
     special = (
-        k.filter(is_special)
+        k.filter(is_special & F.lit(in_catalogue))
         .withColumn("candidate", F.lit(special_item))
-        .join(in_catalogue, "candidate", "left_semi")
         .select("name", "diocese", "role", "place", "candidate")
     )
     return general.unionByName(special).distinct()
