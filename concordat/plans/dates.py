@@ -53,6 +53,12 @@ def normalize_office_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     return periods
 
 
+def office_date_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Offices whose begin or end text fails to parse, with the error and the failing text."""
+    _periods, rejects = office_periods(Snapshot(spark, data_dir).wiag_offices)
+    return rejects
+
+
 def date_rule_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Date texts counted per parsing rule and error, with up to three example texts each.
 

@@ -374,6 +374,12 @@ def machine_translate_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return translation.translate(pending, phrases, prefixes=prefixes).select("context", "lde", "len")
 
 
+def translation_held_out_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well the learned translation reproduces held-out label pairs of the graph, next to
+    copying the German label: n, model_correct, copy_correct."""
+    return translation.held_out_accuracy(translation.label_pairs(Snapshot(spark, data_dir).fg_triples))
+
+
 def translate_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """English labels for new roles and institution roles from the graph's label pairs; the rest pending."""
     s = Snapshot(spark, data_dir)
