@@ -30,7 +30,6 @@ def with_parsed_texts(df: DataFrame, pairs: list[tuple[str, str]], limit: int =
         texts = t if texts is None else texts.unionByName(t)
     lookup, rows = measured(with_parsed_date(texts.distinct(), "__text", "__parsed"))
     if rows > limit:
-        lookup.unpersist()
         return with_parsed_dates(df, pairs)
     out = df
     for col, name in pairs:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -30,9 +29,14 @@ def with_group_size(df: DataFrame, keys: list[str], name: str = "n") -> DataFram
 
 
 def measured(df: DataFrame) -> tuple[DataFrame, int]:
-    """Persist a table and count it once; the count bounds every table derived from it by
-    filtering, projection or grouping."""
-    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    """Write a table once as a reliable checkpoint in the shared folder and count it.
+
+    The count bounds every table derived from it by filtering, projection or grouping. The
+    checkpoint holds nothing on the heap, survives the loss of an executor and cuts the plan, so
+    later joins read the files instead of recomputing the table.
+    """
+    shared_dir(df.sparkSession)
+    kept = df.checkpoint(eager=True)
     return kept, kept.count()
 
 

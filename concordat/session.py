@@ -12,14 +12,18 @@ CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "concordat",
-                  extra: dict | None = None) -> SparkSession:
+                  extra: dict | None = None, driver_memory: str | None = None) -> SparkSession:
     """A session with adaptive execution on and the web UI off.
 
     On a cluster pass the cluster's master and a shuffle partition count sized to the data;
-    the checkpoint folder is then expected in ``spark.checkpoint.dir``.
+    the checkpoint folder is then expected in ``spark.checkpoint.dir``. ``driver_memory`` only
+    takes effect when this call starts the JVM (in local mode it is all the memory there is).
     """
+    builder = SparkSession.builder
+    if driver_memory:
+        builder = builder.config("spark.driver.memory", driver_memory)
     builder = (
-        SparkSession.builder.master(master)
+        builder.master(master)
         .appName(app)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")

@@ -8,7 +8,7 @@ from concordat.session import build_session
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[4]", shuffle_partitions=4, app="concordat-tests")
+    session = build_session("local[4]", shuffle_partitions=4, app="concordat-tests", driver_memory="8g")
     if not session.conf.get("spark.checkpoint.dir", None):
         path = tempfile.mkdtemp(prefix="concordat-test-")
         session.conf.set("spark.checkpoint.dir", path)
