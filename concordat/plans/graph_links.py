@@ -113,11 +113,12 @@ def flatten_registry_responses(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- step 2: graph WIAG links
 
 def _links(s: Snapshot) -> DataFrame:
-    return graph.person_links(s.fg_triples)
+    return s.derived("graph_links", lambda: graph.person_links(s.fg_triples))
 
 
 def _classified(s: Snapshot) -> DataFrame:
-    return reconcile.classify_links(_links(s), flatten_registry(s.registry_responses))
+    return s.derived("classified_links",
+                     lambda: reconcile.classify_links(_links(s), flatten_registry(s.registry_responses)))
 
 
 def classify_graph_links(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -148,7 +149,7 @@ def _outdated(classified: DataFrame) -> DataFrame:
 
 
 def _replacements(s: Snapshot) -> DataFrame:
-    return reconcile.replacement_set(_mismatch(s), _outdated(_classified(s)))
+    return s.derived("replacements", lambda: reconcile.replacement_set(_mismatch(s), _outdated(_classified(s))))
 
 
 def graph_replacement_set(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -116,9 +116,18 @@ def changed_items_since(spark: SparkSession, data_dir: str, since: str = "2026-0
 
 # ---------------------------------------------------------------- step 1: register WIAG IDs
 
+def _register_side(s: Snapshot) -> DataFrame:
+    return s.derived("earliest_links", lambda: extracts.earliest_link(s.dpr_items, s.dpr_persons, s.dpr_gsn))
+
+
+def _wiag_side(s: Snapshot) -> DataFrame:
+    return s.derived("preferred_ids", lambda: extracts.preferred_id(
+        s.wiag_item, s.wiag_item_corpus, s.wiag_url_external, s.wiag_item_name_role))
+
+
 def _register_id_changes(s: Snapshot) -> DataFrame:
-    register = extracts.earliest_link(s.dpr_items, s.dpr_persons, s.dpr_gsn)
-    wiag = extracts.preferred_id(s.wiag_item, s.wiag_item_corpus, s.wiag_url_external, s.wiag_item_name_role)
+    register = _register_side(s)
+    wiag = _wiag_side(s)
     pairs = reconcile.stale_values(
         wiag.select("id", "wiag_id", "gsn"), register.select("wiag_id", "person_id", "gsn"),
         key="gsn", value="wiag_id", ignore=profile.IGNORED_GSNS,
@@ -158,8 +167,8 @@ def update_statement(column: str, new, person_id, gsn):
 
 def register_id_sync(s: Snapshot) -> dict[str, DataFrame]:
     """Step 1: propose new WIAG IDs for register persons, with the audits a reviewer needs first."""
-    register = extracts.earliest_link(s.dpr_items, s.dpr_persons, s.dpr_gsn)
-    wiag = extracts.preferred_id(s.wiag_item, s.wiag_item_corpus, s.wiag_url_external, s.wiag_item_name_role)
+    register = _register_side(s)
+    wiag = _wiag_side(s)
     changes = (
         _register_id_changes(s)
         .select("gsn", "person_id", "old", "new")

@@ -42,3 +42,17 @@ class Snapshot:
         merged = dict(self._tables)
         merged.update(tables)
         return Snapshot(self.spark, self.folder, merged)
+
+    def derived(self, name: str, build) -> DataFrame:
+        """A table derived from this snapshot, built once and written as a reliable checkpoint.
+
+        A job that uses an intermediate table in several places (the graph's person links, the
+        classified lookup answers) then reads it from the shared folder instead of scanning and
+        joining the inputs again for every use.
+        """
+        key = f"derived:{name}"
+        if key not in self._tables:
+            from concordat.session import shared_dir
+            shared_dir(self.spark)
+            self._tables[key] = build().checkpoint(eager=True)
+        return self._tables[key]
