@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from concordat import profile
 from concordat.functions.text import item_number
-from concordat.operators.shape import with_group_size
+from concordat.operators.shape import bounded_broadcast, with_group_size
 
 
 def instances_of(triples: DataFrame, cls: str) -> DataFrame:
@@ -73,7 +73,9 @@ def class_members(triples: DataFrame, root: str) -> DataFrame:
         if level % 4 == 0:
             seen = seen.checkpoint(eager=True)
         frontier = found
-    classes = seen
+    # The class set is measured; when small it is broadcast, so the instance-of triples (one or more
+    # per item of the graph) stream through the join without a shuffle.
+    classes = bounded_broadcast(seen)
     instances = triples.filter(F.col("predicate") == profile.P_INSTANCE_OF).select(
         F.col("subject").alias("item"), F.col("object").alias("cls")
     )

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from concordat import profile
 from concordat.functions.ids import PATTERNS, well_formed
 from concordat.operators import extracts, graph
+from concordat.operators.shape import bounded_broadcast
 from concordat.plans import graph_links, offices, register
 from concordat.sources.snapshot import Snapshot
 
@@ -141,7 +142,7 @@ def approx_persons_per_group(spark: SparkSession, data_dir: str, rsd: float = 0.
     small = est.filter(F.col("est") < exact_below).select("role_group_fq_id")
     exact = (
         o.filter(F.col("person_id").isNotNull())
-        .join(F.broadcast(small), o["role_group_fq_id"].eqNullSafe(small["role_group_fq_id"]), "left_semi")
+        .join(bounded_broadcast(small), o["role_group_fq_id"].eqNullSafe(small["role_group_fq_id"]), "left_semi")
         .groupBy("role_group_fq_id").agg(F.count_distinct("person_id").alias("exact"))
     )
     return est.join(exact, est["role_group_fq_id"].eqNullSafe(exact["role_group_fq_id"]), "left").select(
