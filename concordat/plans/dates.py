@@ -53,6 +53,98 @@ def normalize_office_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     return periods
 
 
+_JH = r"(Jh\.|Jahrhundert)"
+_JHS = r"(Jhs\.|Jahrhunderts?)"
+# The rule patterns in the SQL engine's regular-expression syntax, in rule order.
+_SQL_RULES = [
+    r"^([0-9]{1,2})\. " + _JH,
+    r"^([0-9])\. Hälfte (des )?([0-9]{1,2})\. " + _JHS,
+    r"^([\pL\pN_]+) Viertel des ([0-9]{1,2})\. " + _JHS,
+    r"^frühes ([0-9]{1,2})\. " + _JH,
+    r"^spätes ([0-9]{1,2})\. " + _JH,
+    r"^(Anfang|Mitte|Ende) ([0-9]{1,2})\. " + _JH,
+    r"^([0-9]{3,4})er Jahre",
+    r"^Wende zum ([0-9]{1,2})\. " + _JH,
+    r"^Anfang der ([0-9]{3,4})er Jahre",
+    r"^\(([0-9]{3,4})\s?\?\) ([0-9]{3,4})",
+    r"^zwischen ([0-9]{3,4}) und ([0-9]{3,4})",
+    r"^([0-9]{3,4})/([0-9]{3,4})",
+    r"^(wohl )?((kurz )?(bis|vor|spätestens|nach|frühestens|ab|zwischen) )?((etwa|ca\.|um) )?([0-9]{3,4})(\?)?",
+]
+
+
+def _g(rule: int, group: int) -> str:
+    return f"TRY_CAST(regexp_extract(text, '{_SQL_RULES[rule - 1]}', {group}) AS INTEGER)"
+
+
+def _s(rule: int, group: int) -> str:
+    return f"regexp_extract(text, '{_SQL_RULES[rule - 1]}', {group})"
+
+
+DATE_TEXT_PARSE_SQL = f"""
+WITH t AS (
+  SELECT DISTINCT text FROM (SELECT date_begin AS text FROM wiag_offices UNION ALL SELECT date_end FROM wiag_offices)
+  WHERE text IS NOT NULL
+),
+r AS (
+  SELECT text,
+    contains(text, 'bis') OR contains(text, 'vor') OR contains(text, 'spätestens') AS ante,
+    contains(text, 'nach') OR contains(text, 'frühestens') OR contains(text, 'ab') OR contains(text, 'zwischen') AS post,
+    CASE {" ".join(f"WHEN regexp_matches(text, '{p}') THEN {i + 1}" for i, p in enumerate(_SQL_RULES))} END AS rule
+  FROM t
+),
+y AS (
+  SELECT *, CASE rule
+    WHEN 1 THEN 100 * {_g(1, 1)}
+    WHEN 2 THEN 100 * ({_g(2, 3)} - 1) + 50 * ({_g(2, 1)} - 1) + 25
+    WHEN 3 THEN 100 * ({_g(3, 2)} - 1) + CASE {_s(3, 1)} WHEN 'erstes' THEN 13 WHEN 'zweites' THEN 38
+                                                         WHEN 'drittes' THEN 63 WHEN 'viertes' THEN 88 END
+    WHEN 4 THEN 100 * ({_g(4, 1)} - 1) + 10
+    WHEN 5 THEN 100 * {_g(5, 1)} - 10
+    WHEN 6 THEN 100 * ({_g(6, 2)} - 1) + CASE {_s(6, 1)} WHEN 'Anfang' THEN 17 WHEN 'Mitte' THEN 50 ELSE 83 END
+    WHEN 7 THEN {_g(7, 1)}
+    WHEN 8 THEN 100 * ({_g(8, 1)} - 1) - 10
+    WHEN 9 THEN {_g(9, 1)}
+    WHEN 10 THEN {_g(10, 2)}
+    WHEN 11 THEN {_g(11, 1)}
+    WHEN 12 THEN {_g(12, 1)}
+    WHEN 13 THEN {_g(13, 7)}
+  END AS year,
+  CASE WHEN rule IN (7, 9) THEN 8 WHEN rule >= 10 THEN 9 ELSE 7 END AS precision
+  FROM r
+),
+e AS (
+  SELECT *, CASE WHEN ante AND post THEN 'both_bounds' WHEN text = '?' THEN NULL
+                 WHEN rule IS NULL OR year IS NULL THEN 'no_rule' WHEN year < 1 THEN 'bad_year' END AS error
+  FROM y
+)
+SELECT text, ante, post, error, error IS NULL AND text <> '?' AS valid,
+  CASE WHEN error IS NULL AND text <> '?' THEN rule END AS rule,
+  CASE WHEN error IS NULL AND text <> '?' THEN year END AS year,
+  CASE WHEN error IS NULL AND text <> '?' THEN precision END AS precision,
+  CASE WHEN error IS NULL AND text <> '?' THEN '+' || lpad(CAST(year AS VARCHAR), 4, '0') || '-00-00T00:00:00Z/'
+       || CAST(precision AS VARCHAR) || CASE WHEN year < 1582 THEN '/J' ELSE '' END END AS time
+FROM e
+"""
+
+NORMALIZE_DATE_TEXT_SQL = f"SELECT text, rule, year, precision, time, error FROM ({DATE_TEXT_PARSE_SQL})"
+
+DATE_BOUNDS_QUALIFIERS_SQL = f"""
+SELECT text,
+  CASE WHEN valid THEN CASE WHEN ante THEN 'ante' WHEN post THEN 'post' END END AS bound,
+  CASE WHEN NOT valid THEN NULL
+       WHEN rule IN (1, 7) THEN []
+       WHEN rule = 12 THEN CASE WHEN {_g(12, 2)} - {_g(12, 1)} = 1 THEN ['Q912616'] ELSE ['"' || text || '"'] END
+       WHEN rule = 13 THEN CASE WHEN {_s(13, 8)} <> '' THEN ['"' || text || '"']
+            ELSE list_filter([CASE WHEN {_s(13, 1)} <> '' THEN 'Q23356' END,
+                              CASE WHEN {_s(13, 5)} <> '' THEN 'Q10' END,
+                              CASE WHEN {_s(13, 3)} <> '' THEN CASE WHEN ante THEN 'Q255211' ELSE 'Q266009' END END],
+                             lambda x: x IS NOT NULL) END
+       ELSE ['"' || text || '"'] END AS qualifiers
+FROM ({DATE_TEXT_PARSE_SQL})
+"""
+
+
 def office_date_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Offices whose begin or end text fails to parse, with the error and the failing text."""
     _periods, rejects = office_periods(Snapshot(spark, data_dir).wiag_offices)

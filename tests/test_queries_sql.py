@@ -58,6 +58,8 @@ PAIRS = [
     (offices.new_roles, offices.NEW_ROLES_SQL),
     (offices.new_institution_roles, offices.NEW_INSTITUTION_ROLES_SQL),
     (offices.translate_labels, offices.TRANSLATE_LABELS_SQL),
+    (dates.normalize_date_text, dates.NORMALIZE_DATE_TEXT_SQL),
+    (dates.date_bounds_qualifiers, dates.DATE_BOUNDS_QUALIFIERS_SQL),
     (exports.review_sample, exports.REVIEW_SAMPLE_SQL),
     (exports.apply_changes_snapshot, exports.APPLY_CHANGES_SNAPSHOT_SQL),
     (reports.malformed_identifiers, reports.MALFORMED_IDENTIFIERS_SQL),
