@@ -624,3 +624,32 @@ SELECT NULL AS qid, r.lde, g.en AS len, NULL AS dde, NULL AS den, 'Q257052' AS p
   '"off' || CAST(r.role_id AS VARCHAR) || '_gsn' || CAST(r.institution_id AS VARCHAR) || '"' AS p1100
 FROM r LEFT JOIN ({_GLOSSARY_SQL}) g ON g.de = r.lde
 """
+
+
+def _office_blocked_by_sql() -> str:
+    from concordat.plans.dates import DATE_TEXT_PARSE_SQL
+    return f"""
+WITH p AS ({OFFICE_PLACES_SQL}),
+roles AS ({DROP_AMBIGUOUS_ROLES_SQL}),
+res AS ({RESOLVE_INSTITUTION_ROLES_SQL}),
+d AS (SELECT text, error FROM ({DATE_TEXT_PARSE_SQL})),
+j AS (
+  SELECT p.id, p.person_id, p.name, p.factgrid, p.inst_missing, p.dioc_missing, r.factgrid_id AS role_fg_id,
+    res.status, coalesce(db.error, de.error) AS date_error
+  FROM p LEFT JOIN roles r ON r.name = p.name
+  LEFT JOIN res ON res.id = p.id
+  LEFT JOIN d db ON db.text = p.date_begin
+  LEFT JOIN d de ON de.text = p.date_end
+)
+SELECT id, person_id,
+  CASE WHEN inst_missing OR dioc_missing THEN 'place'
+       WHEN name IN ({_APPLICANTS}) THEN 'scope'
+       WHEN role_fg_id IS NULL THEN 'role'
+       WHEN factgrid IS NULL THEN 'person'
+       WHEN status <> 'matched' THEN 'institution_role:' || status
+       WHEN date_error IS NOT NULL THEN 'date' END AS blocked_by
+FROM j
+"""
+
+
+OFFICE_BLOCKED_BY_SQL = _office_blocked_by_sql()

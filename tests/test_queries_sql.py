@@ -58,6 +58,7 @@ PAIRS = [
     (offices.new_roles, offices.NEW_ROLES_SQL),
     (offices.new_institution_roles, offices.NEW_INSTITUTION_ROLES_SQL),
     (offices.translate_labels, offices.TRANSLATE_LABELS_SQL),
+    (offices.office_blocked_by, offices.OFFICE_BLOCKED_BY_SQL),
     (dates.normalize_date_text, dates.NORMALIZE_DATE_TEXT_SQL),
     (dates.date_bounds_qualifiers, dates.DATE_BOUNDS_QUALIFIERS_SQL),
     (exports.review_sample, exports.REVIEW_SAMPLE_SQL),
