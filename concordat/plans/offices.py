@@ -327,22 +327,31 @@ def _kept_with_roles(s: Snapshot, cat: Catalogues) -> DataFrame:
 
 
 def role_rows(s: Snapshot, cat: Catalogues) -> DataFrame:
-    kept = _kept_with_roles(s, cat).filter(deny(F.col("name"), profile.APPLICANT_ROLES))
-    return (
-        kept.filter(F.col("role_fg_id").isNull())
-        .select("name", "role_id", "role_group_fq_id").distinct()
-        .dropna()
-    )
+    """Distinct (name, role_id, group) of kept, non-applicant offices whose role has no graph item.
+
+    Built once per job (several creation sets and the translations use it)."""
+    def build():
+        kept = _kept_with_roles(s, cat).filter(deny(F.col("name"), profile.APPLICANT_ROLES))
+        return (
+            kept.filter(F.col("role_fg_id").isNull())
+            .select("name", "role_id", "role_group_fq_id").distinct()
+            .dropna()
+        )
+    return s.derived("new_role_rows", build)
 
 
 def institution_role_rows(s: Snapshot, cat: Catalogues) -> DataFrame:
-    kept = _kept_with_roles(s, cat).filter(F.col("role_fg_id").isNotNull())
-    res, _, _ = resolution(s.wiag_offices, cat)
-    kept = _key_join(kept, res, ["name", "institution", "diocese"]).filter(F.col("status") == "not_found")
-    return (
-        kept.select("name", "institution", "institution_id", "role_id", "role_fg_id", "fg_institution_id")
-        .distinct().dropna()
-    )
+    """Distinct complete (role, institution) keys of kept offices whose institution-role search
+    found nothing. Built once per job."""
+    def build():
+        kept = _kept_with_roles(s, cat).filter(F.col("role_fg_id").isNotNull())
+        res, _, _ = resolution(s.wiag_offices, cat)
+        kept = _key_join(kept, res, ["name", "institution", "diocese"]).filter(F.col("status") == "not_found")
+        return (
+            kept.select("name", "institution", "institution_id", "role_id", "role_fg_id", "fg_institution_id")
+            .distinct().dropna()
+        )
+    return s.derived("new_institution_role_rows", build)
 
 
 def translations(s: Snapshot, cat: Catalogues) -> DataFrame:
