@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import Column
-from pyspark.sql import functions as F
 
 # Whole-value patterns, case-sensitive: register number (GSN), WIAG person ID, graph item ID.
 PATTERNS = {
