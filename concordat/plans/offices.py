@@ -12,7 +12,6 @@ same results in SQL over the snapshot tables.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -432,10 +431,11 @@ def new_institution_roles(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- the whole step
 
 def office_import(s: Snapshot) -> dict[str, DataFrame]:
-    """Step 4 as one job: the annotated office table (persisted, every output a filter of it),
+    """Step 4 as one job: the annotated office table (checkpointed, every output a filter of it),
     creation sets for institutions, roles and institution roles, and the statement lines."""
     cat = Catalogues(s)
-    annotated = annotate_offices(s, cat).persist(StorageLevel.MEMORY_AND_DISK)
+    # Written once as a reliable checkpoint: every office output below is a filter of it.
+    annotated = s.derived("annotated_offices", lambda: annotate_offices(s, cat))
     return {
         "annotated": annotated,
         "rejected_places": annotated.filter(~F.col("kept")),
