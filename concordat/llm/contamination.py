@@ -63,7 +63,9 @@ def _occurrences(length: int, windows: list[tuple[int, int, str]]) -> Column:
 def _summary() -> list[Column]:
     covered = F.array_distinct(F.flatten(F.transform("__hits", lambda h: F.sequence(h["start"], h["start"] + h["length"] - 1))))
     texts = F.array_distinct(F.transform("__hits", lambda h: F.array_join(F.slice("__words", h["start"], h["length"]), " ")))
-    return [F.size("__words").cast("long").alias("n_words"), F.size(covered).cast("long").alias("n_hit"), texts.alias("windows")]
+    found = F.struct(F.size("__words").cast("long").alias("n_words"), F.size(covered).cast("long").alias("n_hit"), texts.alias("windows"))
+    # A generator, because filters on its columns are not pushed below it, where they would repeat the search.
+    return [F.inline_outer(F.array(found))]
 
 
 def _mark_by_join(docs: DataFrame, windows: DataFrame, text_col: str) -> DataFrame:

@@ -10,7 +10,10 @@ from pyspark.sql import functions as F
 from concordat.llm.chat import format_conversations, read_back
 from concordat.llm.contamination import contamination_report
 from concordat.llm.languages import learn_languages, predict_language
+from concordat.llm.line_dedup import drop_repeated_lines
 from concordat.llm.main_text import extract_main_text
+from concordat.llm.piece_sampling import decode_pieces, encode_pieces
+from concordat.llm.similar_documents import group_similar
 from concordat.llm.token_counts import count_tokens
 from concordat.llm.toxicity import REJECT_AT, learn_toxicity, score_toxicity
 from concordat.llm.vector_search import top_k
@@ -81,3 +84,26 @@ def conversation_digests(events: DataFrame) -> DataFrame:
         F.sha2("loss_text", 256).alias("loss_sha256"),
         "formatted_chars",
     )
+
+
+def sampled_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A sampled segmentation of every document, and whether decoding it restores the text."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    return encode_losslessly(docs).select("doc_id", "pieces", F.size("pieces").alias("n_pieces"), "lossless")
+
+
+def encode_losslessly(docs: DataFrame) -> DataFrame:
+    """Add ``pieces`` to documents and check them against the text."""
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    decoded = decode_pieces(encode_pieces(docs, model), model)
+    return decoded.withColumn("lossless", F.col("decoded") == F.coalesce("text", F.lit(""))).drop("decoded")
+
+
+def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the lines that repeat earlier ones."""
+    return drop_repeated_lines(_table(spark, data_dir, "documents").select("doc_id", "text"))
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share nine in ten of their three-word shingles."""
+    return group_similar(_table(spark, data_dir, "documents").select("doc_id", "text"), words=3, percent=90)
