@@ -6,6 +6,7 @@ import random
 import re
 from bisect import bisect
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -18,6 +19,8 @@ BLANK = "▁"
 NORMAL, BYTE = 1, 6
 # A unit is a run of blanks and what follows it up to the next blank: no piece reaches across.
 UNIT = re.compile(r" *[^ ]+| +")
+# Up to this length a unit's segmentations (at most 32) are listed once.
+SHORT = 6
 
 
 class PieceSampler:
@@ -42,6 +45,7 @@ class PieceSampler:
         self.texts = [p.piece.replace(BLANK, " ") if p.type == NORMAL else None for p in model.pieces]
         self.longest = max(map(len, self.pieces))
         self.lattices: dict[str, list] = {}
+        self.choices: dict[str, tuple[list[float], list[tuple[int, ...]]]] = {}
 
     def lattice(self, unit: str) -> list[tuple[list[float], list[tuple[int, tuple[int, ...]]]]]:
         """For each end in a unit, the running sums of the weights of all ways to get there by their
@@ -76,10 +80,30 @@ class PieceSampler:
             self.lattices[unit] = ends
         return ends
 
+    def _all_ways(self, ends: list, end: int) -> list[tuple[float, tuple[int, ...]]]:
+        """Every segmentation up to an end, with the probability that backward draws give it."""
+        if not end:
+            return [(1.0, ())]
+        sums, ways = ends[end]
+        shares = [(high - low) / sums[-1] for low, high in zip([0.0, *sums[:-1]], sums, strict=True)]
+        return [(share * p, before + piece) for share, (start, piece) in zip(shares, ways, strict=True) for p, before in self._all_ways(ends, start)]
+
+    def _short(self, unit: str) -> tuple[list[float], list[tuple[int, ...]]]:
+        """All segmentations of a short unit, so that one draw picks among them as several would."""
+        chances, ways = zip(*self._all_ways(self.lattice(unit), len(unit)), strict=True)
+        found = self.choices[unit] = list(accumulate(chances[:-1])), list(ways)
+        if len(self.choices) > self.MOST_UNITS:
+            self.choices.clear()
+        return found
+
     def encode(self, text: str, seed: int) -> list[int]:
         """One segmentation drawn backwards through the lattices; the same seed draws the same one."""
-        draw, out = random.Random(seed).random, []
+        draw, out, known = random.Random(seed).random, [], self.choices.get
         for unit in UNIT.findall(" " + text):
+            if len(unit) <= SHORT:
+                sums, ways = known(unit) or self._short(unit)
+                out += ways[bisect(sums, draw())]
+                continue
             ends, end, own = self.lattice(unit), len(unit), []
             while end:
                 sums, ways = ends[end]
