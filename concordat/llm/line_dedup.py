@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, LongType, StringType, StructField, StructType
 
-from concordat.llm.similar_sets import clusters, in_tiles
+from concordat.llm.similar_sets import clusters, in_tiles, prefix_length
 from concordat.llm.texts import NOT_SPACE, mix, shingle_hashes, slices, text_bytes, word_hashes
 from concordat.operators.shape import bounded_broadcast
 from concordat.session import shared_dir
@@ -62,15 +62,14 @@ def _range(shingles: np.ndarray) -> np.ndarray:
     return (shingles >> np.uint64(64 - RARITY_BITS)).astype(np.int64)
 
 
-def by_rarity(words: np.ndarray, rarity: np.ndarray) -> np.ndarray:
-    """A line's distinct shingles, the rarest first; all lines order their shingles alike."""
-    shingles = np.unique(shingle_hashes(words, SHINGLE_WORDS))
+def rarest_first(shingles: np.ndarray, rarity: np.ndarray) -> np.ndarray:
+    """Order distinct shingles by rarity, the same way in every set."""
     return shingles[np.lexsort((shingles, rarity[_range(shingles)]))]
 
 
-def prefix_length(size: int) -> int:
-    """So many of its rarest shingles that a similar line must have one of them among its own."""
-    return size - -(-size * PERCENT // 100) + 1
+def by_rarity(words: np.ndarray, rarity: np.ndarray) -> np.ndarray:
+    """A line's distinct shingles, the rarest first."""
+    return rarest_first(np.unique(shingle_hashes(words, SHINGLE_WORDS)), rarity)
 
 
 def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -93,7 +92,7 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
                 long = np.flatnonzero(np.diff(edges) >= SHINGLE_WORDS)
                 ordered = [by_rarity(hashes[edges[i] : edges[i + 1]], rarity.value) for i in long]
                 nodes = mix(np.array([mix(s).sum(dtype=np.uint64) for s in ordered], np.uint64)).view(np.int64)
-                keys = [s[: prefix_length(len(s))].view(np.int64) for s in ordered]
+                keys = [s[: prefix_length(len(s), PERCENT)].view(np.int64) for s in ordered]
                 columns = [part.column(0).take(pa.array(owner[long])), pa.array(number[long]), pa.array(nodes), pa.array(map(len, ordered), pa.int64())]
                 yield pa.RecordBatch.from_arrays([*columns, pa.array(keys, pa.list_(pa.int64()))], schema.names)
 
@@ -145,7 +144,7 @@ def resembling_earlier(rows: pd.DataFrame) -> pd.DataFrame:
     matched = []
     for y, (node, line) in enumerate(zip(rows["node"], lines, strict=True)):
         size, tried, found = len(line), set(), False
-        prefix = line[: prefix_length(size)].tolist()
+        prefix = line[: prefix_length(size, PERCENT)].tolist()
         for at, shingle in enumerate(prefix):
             for x, place in index[shingle]:
                 if found or x in tried:

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField
 
-from concordat.llm.similar_sets import clusters, in_tiles, part_keys
+from concordat.llm.line_dedup import rarest_first, shingle_rarity
+from concordat.llm.similar_sets import clusters, in_tiles, part_keys, prefix_length
 from concordat.llm.texts import NOT_SPACE, mix, shingle_set, text_bytes, with_columns, word_hashes
 from concordat.operators.components import connected_components
 from concordat.operators.shape import bounded_broadcast
@@ -27,16 +28,23 @@ def group_similar(docs: DataFrame, words: int = 5, percent: int = 80, id_col: st
     ``percent`` or more. A text of fewer words is one shingle; one without words is linked with nothing.
     Ids are numbers and expected to be unique.
 
-    Equal sets are merged first. Sets that share a key (see ``part_keys``) form clusters, which are
-    cut into tiles of bounded size and compared there.
+    Equal sets are merged first. Sets that share a key form clusters, which are cut into tiles of
+    bounded size and compared there. From a similarity of 0.9 on, keys are hashes of parts of a set
+    (see ``part_keys``); below it such parts would be too small to tell texts apart, and a set's rarest
+    shingles are its keys.
     """
     shared_dir(docs.sparkSession)
+    rarity = docs.sparkSession.sparkContext.broadcast(shingle_rarity(docs, text_col) if percent < 90 else None)
+
+    def keys_of(s: np.ndarray) -> np.ndarray:
+        return part_keys(s, percent) if rarity.value is None else rarest_first(s, rarity.value)[: prefix_length(len(s), percent)]
+
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
 
     def digest(column: pa.Array) -> list[pa.Array]:
         found = list(_sets(column, words))
         digests = [int(mix(np.array([mix(s).sum(dtype=np.uint64) + np.uint64(len(s))])).view(np.int64)[0]) if len(s) else None for s in found]
-        keys = [part_keys(s, percent).view(np.int64) if len(s) else None for s in found]
+        keys = [keys_of(s).view(np.int64) if len(s) else None for s in found]
         return [pa.array(map(len, found), pa.int64()), pa.array(digests, pa.int64()), pa.array(keys, pa.list_(pa.int64()))]
 
     fields = [StructField("size", LongType()), StructField("digest", LongType()), StructField("keys", ArrayType(LongType()))]

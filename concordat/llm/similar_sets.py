@@ -39,6 +39,12 @@ def part_keys(elements: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(keys)
 
 
+def prefix_length(size: int, percent: int) -> int:
+    """So many of its first elements, in an order common to all sets, that a similar set must have
+    one of them among its own first elements."""
+    return size - -(-size * percent // 100) + 1
+
+
 def _edge(band: int) -> int:
     """The smallest set size of a band; bands grow by half."""
     return math.ceil(1.5**band)
