@@ -100,7 +100,7 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     distinct = lines.groupBy("node").agg(
         F.min(F.struct("id", "line")).alias("first"), F.count(F.lit(1)).alias("n"), F.first("size").alias("size"), F.first("keys").alias("keys")
     )
-    members = clusters(distinct).join(distinct.select("node", "first"), "node")
+    members = clusters(distinct, PERCENT).join(distinct.select("node", "first"), "node")
     matched = _later_matches(texts, members, rarity)
     verdicts = distinct.select("node", "first", "n").join(matched.withColumn("goes", F.lit(True)), "node", "left").where("goes OR n > 1")
     removed = lines.select("id", "line", "node").join(verdicts, "node").where(F.col("goes").isNotNull() | (F.struct("id", "line") != F.col("first")))

@@ -136,7 +136,7 @@ def _sampler(path: str, alpha: float) -> PieceSampler:
     return _SAMPLERS[path, alpha]
 
 
-def encode_pieces(docs: DataFrame, model: str, alpha: float = 1.0, seed: int = 0, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def encode_pieces(docs: DataFrame, model: str, alpha: float = 0.2, seed: int = 0, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Add ``pieces``: a segmentation of each text, drawn at random but always the same for a row key.
 
     ``model`` is the path of a SentencePiece model with byte pieces, readable on every node. The key

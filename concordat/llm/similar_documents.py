@@ -50,7 +50,7 @@ def group_similar(docs: DataFrame, words: int = 5, percent: int = 80, id_col: st
     fields = [StructField("size", LongType()), StructField("digest", LongType()), StructField("keys", ArrayType(LongType()))]
     sets = with_columns(texts, "text", fields, digest).drop("text").checkpoint()
     distinct = sets.where("size > 0").groupBy("digest").agg(F.min("id").alias("node"), F.first("size").alias("size"), F.first("keys").alias("keys"))
-    members = clusters(distinct)
+    members = clusters(distinct, percent)
     wanted = bounded_broadcast(members.select(F.col("node").alias("id"), "cluster", "part", "parts"), rows=members.count())
     elements = with_columns(texts.join(wanted, "id"), "text", [StructField("elements", BinaryType())], lambda t: [pa.array([s.tobytes() for s in _sets(t, words)], pa.binary())])
     tiles = in_tiles(elements.drop("text")).groupBy("cluster", "tile")

@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from concordat.llm.texts import mix
@@ -59,16 +59,18 @@ def _band(n: int) -> int:
     return band
 
 
-def clusters(nodes: DataFrame) -> DataFrame:
+def clusters(nodes: DataFrame, percent: int) -> DataFrame:
     """Groups of nodes joined by shared keys: ``node``, ``cluster``, and ``part`` of ``parts`` of its cluster.
 
-    ``nodes`` has ``node`` (a number), ``size`` and ``keys``. Nodes without a partner are left out. Each key
-    links its nodes to its smallest one, found by a partial aggregation, so a key that a third of all
-    nodes hold is counted where its rows lie and its join can be split.
+    ``nodes`` has ``node`` (a number), ``size`` and ``keys``. Nodes without a partner are left out. The nodes
+    of a key are chained by size, and the chain is cut where sizes differ too much for a similarity of
+    ``percent``: nothing on one side can then be similar to anything on the other. Spark sorts and
+    streams the three numbers of each entry, so a key may have any number of nodes.
     """
-    postings = nodes.select("node", F.explode("keys").alias("key"))
-    hubs = postings.groupBy("key").agg(F.min("node").alias("hub"), F.max("node").alias("last")).where("hub < last").drop("last")
-    found = connected_components(postings.join(hubs, "key").where("node != hub").select("node", "hub"), "node", "hub")
+    postings = nodes.select("node", "size", F.explode("keys").alias("key"))
+    by_size = Window.partitionBy("key").orderBy("size", "node")
+    chained = postings.select("node", "size", F.lag("node").over(by_size).alias("before"), F.lag("size").over(by_size).alias("less"))
+    found = connected_components(chained.where((F.col("node") != F.col("before")) & (F.col("less") * 100 >= F.col("size") * percent)), "node", "before")
     members = found.withColumnRenamed("component", "cluster").join(nodes.select("node", "size"), "node")
     parts = members.groupBy("cluster").agg(F.ceil(F.sum("size") / TILE_ELEMENTS).cast("int").alias("parts"))
     return members.join(parts, "cluster").withColumn("part", F.pmod(F.xxhash64("node"), F.col("parts")).cast("int")).checkpoint()
