@@ -11,7 +11,7 @@ from itertools import accumulate
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, StringType
+from pyspark.sql.types import ArrayType, BooleanType, IntegerType, StringType
 
 from concordat.llm.texts import slices
 
@@ -31,7 +31,7 @@ class PieceSampler:
     Characters without a piece, and the blank's own stand-in, are spelled in bytes.
     """
 
-    MOST_UNITS = 60_000
+    MOST_UNITS = 20_000
 
     def __init__(self, path: str, alpha: float):
         from sentencepiece import sentencepiece_model_pb2
@@ -76,7 +76,7 @@ class PieceSampler:
                 reach[start + 1] += here * 1e-6
                 ends[start + 1][0].append(reach[start + 1])
                 ends[start + 1][1].append((start, tuple(self.first_byte + b for b in unit[start].encode())))
-        if len(self.lattices) < self.MOST_UNITS and n < 40:
+        if len(self.lattices) < self.MOST_UNITS and SHORT < n < 20:
             self.lattices[unit] = ends
         return ends
 
@@ -91,9 +91,9 @@ class PieceSampler:
     def _short(self, unit: str) -> tuple[list[float], list[tuple[int, ...]]]:
         """All segmentations of a short unit, so that one draw picks among them as several would."""
         chances, ways = zip(*self._all_ways(self.lattice(unit), len(unit)), strict=True)
-        found = self.choices[unit] = list(accumulate(chances[:-1])), list(ways)
-        if len(self.choices) > self.MOST_UNITS:
-            self.choices.clear()
+        found = list(accumulate(chances[:-1])), list(ways)
+        if len(self.choices) < self.MOST_UNITS:
+            self.choices[unit] = found
         return found
 
     def encode(self, text: str, seed: int) -> list[int]:
@@ -137,7 +137,8 @@ def _sampler(path: str, alpha: float) -> PieceSampler:
 
 
 def encode_pieces(docs: DataFrame, model: str, alpha: float = 0.2, seed: int = 0, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Add ``pieces``: a segmentation of each text, drawn at random but always the same for a row key.
+    """Add ``pieces``: a segmentation of each text, drawn at random but always the same for a row key,
+    and ``lossless``: whether decoding them restores the text.
 
     ``model`` is the path of a SentencePiece model with byte pieces, readable on every node. The key
     is ``id_col`` with ``seed``; rows with equal keys and texts get equal pieces. Null and empty texts
@@ -152,11 +153,12 @@ def encode_pieces(docs: DataFrame, model: str, alpha: float = 0.2, seed: int = 0
             for part in slices(batch, text):
                 found = [sampler.encode(t or "", k) for t, k in zip(part.column(text).to_pylist(), part.column(at).to_pylist(), strict=True)]
                 kept = [c for i, c in enumerate(part.columns) if i not in (at, *replaced)]
-                yield pa.RecordBatch.from_arrays([*kept, pa.array(found, pa.list_(pa.int32()))], names)
+                same = [sampler.decode(p) == (t or "") for p, t in zip(found, part.column(text).to_pylist(), strict=True)]
+                yield pa.RecordBatch.from_arrays([*kept, pa.array(found, pa.list_(pa.int32())), pa.array(same)], names)
 
     text = keyed.columns.index(text_col)
-    replaced = [i for i, c in enumerate(keyed.columns) if c.lower() == "pieces"]
-    schema = docs.drop("pieces").schema.add("pieces", ArrayType(IntegerType()))
+    replaced = [i for i, c in enumerate(keyed.columns) if c.lower() in ("pieces", "lossless")]
+    schema = docs.drop("pieces", "lossless").schema.add("pieces", ArrayType(IntegerType())).add("lossless", BooleanType())
     names = schema.names
     return keyed.mapInArrow(encode, schema)
 

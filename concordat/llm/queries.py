@@ -12,7 +12,7 @@ from concordat.llm.contamination import contamination_report
 from concordat.llm.languages import learn_languages, predict_language
 from concordat.llm.line_dedup import drop_repeated_lines
 from concordat.llm.main_text import extract_main_text
-from concordat.llm.piece_sampling import decode_pieces, encode_pieces
+from concordat.llm.piece_sampling import encode_pieces
 from concordat.llm.similar_documents import group_similar
 from concordat.llm.token_counts import count_tokens
 from concordat.llm.toxicity import REJECT_AT, learn_toxicity, score_toxicity
@@ -93,10 +93,8 @@ def sampled_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def encode_losslessly(docs: DataFrame) -> DataFrame:
-    """Add ``pieces`` to documents and check them against the text."""
-    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    decoded = decode_pieces(encode_pieces(docs, model), model)
-    return decoded.withColumn("lossless", F.col("decoded") == F.coalesce("text", F.lit(""))).drop("decoded")
+    """Add sampled ``pieces`` to documents, and ``lossless``: whether they spell the text."""
+    return encode_pieces(docs, os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
 
 
 def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
