@@ -38,8 +38,11 @@ class Snapshot:
         return self._tables[name]
 
     def with_tables(self, **tables: DataFrame) -> "Snapshot":
-        """A snapshot in which the named tables are replaced, the rest shared."""
-        merged = dict(self._tables)
+        """A snapshot in which the named tables are replaced, the rest shared.
+
+        Tables derived from the old ones are left behind, so they are built anew when needed.
+        """
+        merged = {name: df for name, df in self._tables.items() if not name.startswith("derived:")}
         merged.update(tables)
         return Snapshot(self.spark, self.folder, merged)
 
