@@ -204,6 +204,7 @@ def graph_link_sync(s: Snapshot) -> dict[str, DataFrame]:
         "changes": changes,
         "audit_before": link_audits(links, s.wiag_persons),
         "audit_after": link_audits(projected, s.wiag_persons),
+        "repeated_wiag_id_review": quality.duplicate_keys(s.wiag_persons, "id"),
         "conflict_review": classified.filter(F.col("outcome") == "conflict"),
         "unresolved_review": classified.filter(F.col("outcome") == "unresolved"),
         "ambiguous_review": replacements.filter(F.col("ambiguous")),

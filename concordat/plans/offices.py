@@ -401,7 +401,10 @@ def _english(s: Snapshot, cat: Catalogues, context: str) -> DataFrame:
 def new_roles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Creation rows for roles used by kept offices that have no graph item."""
     s = Snapshot(spark, data_dir)
-    cat = Catalogues(s)
+    return role_records(s, Catalogues(s))
+
+
+def role_records(s: Snapshot, cat: Catalogues) -> DataFrame:
     rows = role_rows(s, cat).withColumnRenamed("name", "lde").join(_english(s, cat, "role"), "lde", "left")
     return rows.select(
         F.lit(None).cast("string").alias("qid"), "lde", "len",
@@ -414,8 +417,16 @@ def new_roles(spark: SparkSession, data_dir: str) -> DataFrame:
 def new_institution_roles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Creation rows for institution roles that offices need and the graph lacks."""
     s = Snapshot(spark, data_dir)
-    cat = Catalogues(s)
-    rows = institution_role_rows(s, cat).withColumn(
+    return institution_role_records(s, Catalogues(s))
+
+
+def institution_role_records(s: Snapshot, cat: Catalogues, applicants: bool = True) -> DataFrame:
+    """Creation rows for missing institution roles; ``applicants=False`` leaves out the roles of
+    applicants, whose offices are never written."""
+    rows = institution_role_rows(s, cat)
+    if not applicants:
+        rows = rows.filter(deny(F.col("name"), profile.APPLICANT_ROLES))
+    rows = rows.withColumn(
         "lde", F.concat(matching.search_name(F.col("name")), F.lit(" "), F.col("institution")))
     rows = rows.join(_english(s, cat, "institution_role"), "lde", "left")
     return rows.select(
@@ -444,6 +455,8 @@ def office_import(s: Snapshot) -> dict[str, DataFrame]:
         "ambiguous_roles_review": cat.ambiguous_roles,
         "institution_number_review": cat.institution_review,
         "new_institutions": new_institution_rows(s, cat),
+        "new_roles": role_records(s, cat),
+        "new_institution_roles": institution_role_records(s, cat, applicants=False),
         "translations": translations(s, cat),
         "statements": statement_line(annotated),
     }

@@ -43,13 +43,15 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
 def shared_dir(spark: SparkSession) -> str:
     """The folder every executor can reach, as the cluster names it in ``spark.checkpoint.dir``.
 
-    When the setting is absent (a local session, a test) a fresh folder is made and set as the
-    checkpoint directory, so that checkpoints and written tables always go to one place.
+    When the setting is absent in a local session, a fresh folder is made and set as the checkpoint
+    directory. On a cluster that folder would be out of the executors' reach, so an error is raised.
     """
     path = spark.conf.get(CHECKPOINT_KEY, None)
     if not path:
         path = spark.sparkContext.getCheckpointDir()
     if not path:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError(f"set {CHECKPOINT_KEY} to a folder that all executors share")
         path = tempfile.mkdtemp(prefix="concordat-")
         spark.conf.set(CHECKPOINT_KEY, path)
     spark.sparkContext.setCheckpointDir(path)

@@ -23,12 +23,23 @@ RESULT_SCHEMA = T.StructType([
 ])
 
 
+def unreadable_documents(documents: DataFrame, doc_col: str = "doc") -> DataFrame:
+    """The documents that hold no list of bindings (null, truncated or an error page), with a ``reason``.
+
+    A result without matches holds an empty list and is readable.
+    """
+    missing = F.from_json(F.col(doc_col), RESULT_SCHEMA)["results"]["bindings"].isNull()
+    reason = F.when(F.col(doc_col).isNull(), F.lit("no document")).otherwise(F.lit("no list of bindings"))
+    return documents.filter(missing).withColumn("reason", reason)
+
+
 def flatten_bindings(documents: DataFrame, variables: dict[str, str], entity_prefix: str | None = None,
                      doc_col: str = "doc") -> DataFrame:
     """Documents → one row per binding with one column per variable (``variables``: var → column).
 
     Type and language fields are dropped. URI values are reduced to the item ID: the text after
     ``entity_prefix`` when given (a real prefix, never a character set), else after the last '/'.
+    Documents that can't be read give no rows here; ``unreadable_documents`` returns them.
     """
     parsed = documents.select(F.explode(F.from_json(F.col(doc_col), RESULT_SCHEMA)["results"]["bindings"]).alias("b"))
     cols = []

@@ -2,7 +2,8 @@
 
 Exports come comma- or semicolon-separated, with or without a header, with empty cells or a
 ``NULL`` token for nulls. Types are never inferred (GSNs keep their leading zeros). A row whose
-typed cells do not parse is kept apart with a reason, never dropped silently.
+typed cells do not parse, or that has too few or too many cells, is kept apart with a reason,
+never dropped silently.
 """
 
 from __future__ import annotations
@@ -38,17 +39,18 @@ ROLE_EXPORT_SCHEMA = T.StructType([
 
 
 def read_export(spark: SparkSession, path: str, schema: T.StructType, sep: str = ",", header: bool = True,
-                null_token: str = "", multi_line: bool = False) -> tuple[DataFrame, DataFrame]:
+                null_token: str = "", multi_line: bool = True) -> tuple[DataFrame, DataFrame]:
     """Read a CSV export → (typed rows with an ``ok`` flag, rejected rows with ``reason`` and ``raw``).
 
     Cells are bound to the declared columns by position (the header, when present, is skipped,
     never trusted for names). A quoted empty cell is ''. Every cell is read as text and then cast
     to its declared type; a cell that does not cast leaves null in the typed row, ``ok`` false, and
     the row also goes to the rejects with the failing columns named and the raw cells joined by
-    the separator. ``multi_line`` is needed only when values contain line breaks; it reads each
-    file in one task, so it is off by default.
+    the separator. A row with too few or too many cells is rejected likewise, with its whole line.
+    With ``multi_line`` values may contain line breaks and each file is read in one task. Turn it
+    off only for large files known to hold none: a row with one would be cut in two there.
     """
-    text_schema = T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields])
+    text_schema = T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields]).add("__line", T.StringType())
     raw = (
         spark.read.schema(text_schema)
         .option("sep", sep)
@@ -58,6 +60,8 @@ def read_export(spark: SparkSession, path: str, schema: T.StructType, sep: str =
         .option("quote", '"')
         .option("escape", '"')
         .option("mode", "PERMISSIVE")
+        .option("columnNameOfCorruptRecord", "__line")
+        .option("columnPruning", "false")  # cells are only counted when all columns are read
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
         .option("multiLine", str(multi_line).lower())
@@ -72,12 +76,11 @@ def read_export(spark: SparkSession, path: str, schema: T.StructType, sep: str =
         F.when(F.col(f.name).isNotNull() & F.col(f.name).try_cast(f.dataType).isNull(), F.lit(f.name))
         for f in schema.fields if not isinstance(f.dataType, T.StringType)
     ])
-    checked = raw.select("*", failed.alias("__failed"))
-    rows = checked.select(*typed, (F.col("__failed") == "").alias("ok"))
-    rejected = checked.filter(F.col("__failed") != "").select(
-        *typed, F.concat(F.lit("typing: "), F.col("__failed")).alias("reason"),
-        F.concat_ws(sep, *[F.coalesce(F.col(f.name), F.lit(null_token)) for f in schema.fields]).alias("raw"),
-    )
+    reason = F.when(F.col("__line").isNotNull(), F.lit("number of cells")).when(failed != "", F.concat(F.lit("typing: "), failed))
+    checked = raw.select("*", reason.alias("reason"))
+    rows = checked.select(*typed, F.col("reason").isNull().alias("ok"))
+    cells = F.concat_ws(sep, *[F.coalesce(F.col(f.name), F.lit(null_token)) for f in schema.fields])
+    rejected = checked.filter(F.col("reason").isNotNull()).select(*typed, "reason", F.coalesce("__line", cells).alias("raw"))
     return rows, rejected
 
 

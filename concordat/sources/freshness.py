@@ -6,16 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def file_times(spark: SparkSession, paths: list[str], fmt: str = "parquet") -> DataFrame:
-    """Distinct input files of a scan with their modification times → path, modified.
+def file_times(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """Distinct input files with their modification times → path, modified.
 
-    Read from the scan's hidden file metadata, so only file listings are touched, not the data.
+    The files are listed, not read, so a file without rows is listed too.
     """
-    df = spark.read.format(fmt).load(paths)
-    return df.select(
-        F.col("_metadata.file_path").alias("path"),
-        F.col("_metadata.file_modification_time").alias("modified"),
-    ).distinct()
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
+    return files.select("path", F.col("modificationTime").alias("modified")).distinct()
 
 
 def stale_inputs(files: DataFrame, run_date: str) -> DataFrame:

@@ -2,8 +2,9 @@
 
 import os
 
-from concordat.plans.runs import office_sync_until_stable
 from concordat.operators.components import connected_components
+from concordat.plans.runs import office_sync_until_stable, project_persons
+from concordat.sources.snapshot import Snapshot
 
 
 def test_repeated_office_import_releases_offices_until_none_is_new(spark, data_root):
@@ -11,6 +12,20 @@ def test_repeated_office_import_releases_offices_until_none_is_new(spark, data_r
     emitted = [r["emitted"] for r in rounds]
     assert emitted == sorted(emitted) and emitted[-1] >= 650
     assert rounds[-1]["newly_emitted"] == 0 and all(r["newly_emitted"] > 0 for r in rounds[:-1])
+    assert rounds[-1]["created"] == 0  # nothing is created a second time
+
+
+def test_created_persons_get_an_item_in_the_graph_and_on_their_offices(spark):
+    s = Snapshot(spark, "unused", {
+        "fg_triples": spark.createDataFrame([("Q9", "P2", "Q7", None)], "subject string, predicate string, object string, lang string"),
+        "wiag_persons": spark.createDataFrame([("W1", None), ("W2", "Q9")], "id string, factgrid_id string"),
+        "wiag_offices": spark.createDataFrame([(1, "W1", None), (2, "W2", "Q9"), (3, "W3", None)], "id long, person_id string, factgrid string"),
+    })
+    after = project_persons(s, spark.createDataFrame([("W1", "Hans", None)], "person_id string, label string, gsn string"))
+    assert sorted(map(tuple, after["wiag_persons"].collect())) == [("W1", "Q10"), ("W2", "Q9")]
+    assert {r.id: r.factgrid for r in after["wiag_offices"].collect()} == {1: "Q10", 2: "Q9", 3: None}
+    assert {tuple(r) for r in after["fg_triples"].collect()} == {
+        ("Q9", "P2", "Q7", None), ("Q10", "P2", "Q7", None), ("Q10", "P601", "W1", None), ("Q10", "label", "Hans", "de")}
 
 
 def test_connected_components_of_a_chain_a_star_and_a_loop(spark):

@@ -50,7 +50,7 @@ def test_stale_inputs_compare_whole_date(spark):
     paths = []
     for name, day in [("a", "2026-12-15"), ("b", "2025-12-15")]:
         p = f"{folder}/{name}"
-        spark.createDataFrame([(1,)], "x int").write.parquet(p)
+        spark.createDataFrame([(1,)], "x int").coalesce(1).write.parquet(p)
         ts = dt.datetime.fromisoformat(day + "T10:00:00+00:00").timestamp()
         for f in os.listdir(p):
             os.utime(os.path.join(p, f), (ts, ts))
@@ -144,3 +144,28 @@ def test_office_stream_matches_batch_and_survives_restart(spark):
     got = sorted(map(tuple, office_stream.current_summaries(spark, f"{base}/log").collect()))
     assert got == expected
     assert dict((r[0], r[1]) for r in got)["P1"].startswith("Erzbischof")
+
+
+def test_export_rows_with_a_wrong_number_of_cells_are_rejected(spark):
+    # Made-up rows for the test: one short, one long, two with a line break inside a value.
+    path = f"{tempfile.mkdtemp(prefix='cells-test-')}/roles.csv"
+    with open(path, "w", encoding="utf-8") as f:
+        f.write('id;name;factgrid_id\n1;Abt;Q1\n2;Vikar\n3;Propst;Q3;x\n4;"Dom\nherr";Q4\n5;Prior;"Q\n5"\n')
+    rows, rejected = exports.read_export(spark, path, exports.ROLE_EXPORT_SCHEMA, sep=";")
+    assert sorted((r.id, r.name, r.factgrid_id) for r in rows.filter("ok").collect()) == [
+        (1, "Abt", "Q1"), (4, "Dom\nherr", "Q4"), (5, "Prior", "Q\n5")]
+    assert sorted((r.reason, r.raw.strip()) for r in rejected.collect()) == [
+        ("number of cells", "2;Vikar"), ("number of cells", "3;Propst;Q3;x")]
+    assert (rows.count(), rows.filter("ok").count(), rejected.count()) == (5, 3, 2)
+
+
+def test_unreadable_result_documents_are_returned_with_a_reason(spark):
+    docs = spark.createDataFrame([('{"results": {"bindings": []}}',), ('{"results": {"bind',), ("<html>",), (None,)], "doc string")
+    found = {r.doc: r.reason for r in bindings.unreadable_documents(docs).collect()}
+    assert found == {'{"results": {"bind': "no list of bindings", "<html>": "no list of bindings", None: "no document"}
+
+
+def test_a_stale_file_without_rows_is_listed(spark):
+    folder = tempfile.mkdtemp(prefix="empty-test-")
+    spark.createDataFrame([], "x int").coalesce(1).write.parquet(f"{folder}/empty")
+    assert freshness.stale_inputs(freshness.file_times(spark, [f"{folder}/empty"]), "2001-01-01").count() == 1
