@@ -72,13 +72,25 @@ def by_rarity(words: np.ndarray, rarity: np.ndarray) -> np.ndarray:
     return rarest_first(np.unique(shingle_hashes(words, SHINGLE_WORDS)), rarity)
 
 
+def short_lines(hashes: np.ndarray, edges: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The lines that have words, but too few for a shingle, and for each the hash of all its words."""
+    lengths = np.diff(edges)
+    short = np.flatnonzero((lengths > 0) & (lengths < SHINGLE_WORDS))
+    whole = np.zeros(len(short), np.uint64)
+    for n in range(1, SHINGLE_WORDS):
+        own = lengths[short] == n
+        whole[own] = shingle_hashes(hashes, n)[edges[short[own]]]
+    return short, whole
+
+
 def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Remove from each text the lines that an earlier line equals or resembles; add ``n_removed``.
 
     Lines resemble each other if their sets of five-word shingles have a Jaccard similarity of 0.8 or
-    more; "earlier" goes by document id, then by line number. Lines of fewer than five words
-    always stay. Null and empty texts don't change, nor do documents without an id; ids are
-    expected to be unique. A text whose lines all go is empty.
+    more; "earlier" goes by document id, then by line number. A line of fewer words is one shingle, so
+    it only goes if an earlier line has the same words; lines without words always stay. Null and
+    empty texts don't change, nor do documents without an id; ids are expected to be unique. A text
+    whose lines all go is empty.
     """
     shared_dir(docs.sparkSession)
     rarity = docs.sparkSession.sparkContext.broadcast(shingle_rarity(docs, text_col))
@@ -91,9 +103,14 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
                 hashes, edges, owner, number = line_words(part.column(1))
                 long = np.flatnonzero(np.diff(edges) >= SHINGLE_WORDS)
                 ordered = [by_rarity(hashes[edges[i] : edges[i + 1]], rarity.value) for i in long]
-                nodes = mix(np.array([mix(s).sum(dtype=np.uint64) for s in ordered], np.uint64)).view(np.int64)
-                keys = [s[: prefix_length(len(s), PERCENT)].view(np.int64) for s in ordered]
-                columns = [part.column(0).take(pa.array(owner[long])), pa.array(number[long]), pa.array(nodes), pa.array(map(len, ordered), pa.int64())]
+                short, whole = short_lines(hashes, edges)
+                sums = np.array([mix(s).sum(dtype=np.uint64) for s in ordered], np.uint64)
+                nodes = mix(np.concatenate([sums, mix(whole)])).view(np.int64)
+                sizes = np.array([*map(len, ordered), *[1] * len(short)], np.int64)
+                # Only an equal line resembles a short one, and equal lines are one node, so it needs no keys.
+                keys = [s[: prefix_length(len(s), PERCENT)].view(np.int64) for s in ordered] + [np.zeros(0, np.int64)] * len(short)
+                at = np.concatenate([long, short])
+                columns = [part.column(0).take(pa.array(owner[at])), pa.array(number[at]), pa.array(nodes), pa.array(sizes)]
                 yield pa.RecordBatch.from_arrays([*columns, pa.array(keys, pa.list_(pa.int64()))], schema.names)
 
     lines = texts.mapInArrow(describe, schema).checkpoint()

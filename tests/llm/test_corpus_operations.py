@@ -62,10 +62,16 @@ def test_similar_documents_equal_brute_force(docs):
 def test_repeated_lines_go_and_the_first_stays(docs):
     kept = by_id(drop_repeated_lines(docs), "text")
     assert kept[8] == LONG and kept[9] == "" and kept[10] == ""
-    assert kept[11] == ODD[11]  # lines of four words stay
+    assert kept[11] == "One. Two\nthree four five six"
     assert kept[0] is None and [kept[i] for i in range(1, 8)] == ODD[1:8]
 
 
+def test_short_lines_go_only_if_all_their_words_repeat(spark, docs):
+    title = "A Title\n\n" + LONG
+    rows = spark.createDataFrame([(1, title), (2, title), (3, "a  TITLE\nA Title more\nTitle A\n\nTitle")], "doc_id long, text string")
+    assert by_id(drop_repeated_lines(rows), "text", "n_removed") == {1: (title, 0), 2: ("", 2), 3: ("A Title more\nTitle A\n\nTitle", 1)}
+
+
 @pytest.mark.parametrize("most", [0, 1000])
 def test_benchmark_passages_by_set_and_by_join(spark, docs, most):
     items = spark.createDataFrame([(1, " ".join(f"Word{i}" for i in range(10, 30))), (2, None), (3, "!"), (4, "four, FIVE")], "item_id long, text string")
