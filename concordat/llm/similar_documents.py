@@ -1,4 +1,4 @@
-"""Link documents by the Jaccard similarity of their word n-grams and group what is linked."""
+"""Link documents by the Jaccard similarity of their word n-grams, count the links and group what is linked."""
 
 from __future__ import annotations
 
@@ -22,13 +22,14 @@ SIGNATURE_BITS = 1024
 
 
 def group_similar(docs: DataFrame, words: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Per document ``n_shingles`` and ``component_id``, the smallest id reachable over links.
+    """Per document ``n_shingles``, ``component_id``, the smallest id reachable over links, and ``n_links``.
 
     Two documents are linked if their sets of ``words``-word shingles have a Jaccard similarity of
     ``percent`` or more. A text of fewer words is one shingle; one without words is linked with nothing.
-    Ids are numbers and expected to be unique.
+    ``n_links`` is the number of other documents that a document is linked to. Ids are numbers and
+    expected to be unique.
 
-    Equal sets are merged first. Sets that share a key form clusters, which are cut into tiles of
+    Equal sets are merged first and counted as often as they occur. Sets that share a key form clusters, which are cut into tiles of
     bounded size and compared there. From a similarity of 0.9 on, keys are hashes of parts of a set
     (see ``part_keys``); below it such parts would be too small to tell texts apart, and a set's rarest
     shingles are its keys.
@@ -49,15 +50,19 @@ def group_similar(docs: DataFrame, words: int = 5, percent: int = 80, id_col: st
 
     fields = [StructField("size", LongType()), StructField("digest", LongType()), StructField("keys", ArrayType(LongType()))]
     sets = with_columns(texts, "text", fields, digest).drop("text").checkpoint()
-    distinct = sets.where("size > 0").groupBy("digest").agg(F.min("id").alias("node"), F.first("size").alias("size"), F.first("keys").alias("keys"))
+    distinct = sets.where("size > 0").groupBy("digest").agg(F.min("id").alias("node"), F.count(F.lit(1)).alias("copies"), F.first("size").alias("size"), F.first("keys").alias("keys"))
     members = clusters(distinct, percent)
-    wanted = bounded_broadcast(members.select(F.col("node").alias("id"), "cluster", "part", "parts"), rows=members.count())
+    counted = members.join(distinct.select("node", "copies"), "node")
+    wanted = bounded_broadcast(counted.select(F.col("node").alias("id"), "copies", "cluster", "part", "parts"), rows=members.count())
     elements = with_columns(texts.join(wanted, "id"), "text", [StructField("elements", BinaryType())], lambda t: [pa.array([s.tobytes() for s in _sets(t, words)], pa.binary())])
     tiles = in_tiles(elements.drop("text")).groupBy("cluster", "tile")
-    links = tiles.applyInPandas(lambda rows: link_tile(rows, percent), "id long, other long")
-    groups = connected_components(links, "id", "other").select(F.col("node"), F.col("component"))
-    named = distinct.select("digest", "node").join(groups, "node", "left").select("digest", F.coalesce("component", "node").alias("component"))
-    return sets.join(named, "digest", "left").select(F.col("id").alias(id_col), F.col("size").alias("n_shingles"), F.coalesce("component", "id").alias("component_id"))
+    links = tiles.applyInPandas(lambda rows: link_tile(rows, percent), "id long, other long, n long").checkpoint()
+    groups = connected_components(links, "id", "other").join(links.groupBy(F.col("id").alias("node")).agg(F.sum("n").alias("n")), "node")
+    named = distinct.select("digest", "node", "copies").join(groups, "node", "left")
+    named = named.select("digest", F.coalesce("component", "node").alias("component"), (F.col("copies") - 1 + F.coalesce("n", F.lit(0))).alias("n"))
+    return sets.join(named, "digest", "left").select(
+        F.col("id").alias(id_col), F.col("size").alias("n_shingles"), F.coalesce("component", "id").alias("component_id"), F.coalesce("n", F.lit(0)).cast("long").alias("n_links")
+    )
 
 
 def _sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
@@ -67,33 +72,54 @@ def _sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
 
 
 def link_tile(rows: pd.DataFrame, percent: int) -> pd.DataFrame:
-    """Links between the sets of a tile that join its linked sets, one less than there are in each group.
+    """For each linked set of a tile, another one of its group and ``n``, the documents it is linked to here.
 
-    Sets are ordered by size, so possible partners lie side by side. Each has a signature of 1,024
-    bits; every bit that differs is an element that only one of two sets has, which bounds their
-    overlap from above. What passes is intersected, unless links found before join the two already.
+    Every pair is compared in one tile only: two sets of the same part in the tile that joins their
+    part with the next one. Sets are ordered by size, so possible partners lie side by side. Each has
+    a signature of 1,024 bits for the elements that it shares with any other set of the tile; every
+    bit that differs is an element that only one of two sets has, which bounds their overlap from
+    above. With no more such elements than bits the bound is exact, otherwise what passes is counted.
     """
-    sets = [np.frombuffer(e, np.uint64) for e in rows["elements"]]
-    order = np.argsort([len(s) for s in sets], kind="stable")
-    sets, ids = [sets[i] for i in order], rows["id"].to_numpy()[order]
-    sizes = np.array([len(s) for s in sets])
+    order = np.argsort([len(e) for e in rows["elements"]], kind="stable")
+    rows = rows.iloc[order]
+    sizes = np.array([len(e) // 8 for e in rows["elements"]])
+    ids, copies, part, parts = (rows[c].to_numpy() for c in ("id", "copies", "part", "parts"))
+    paired = rows["tile"].to_numpy() // parts + rows["tile"].to_numpy() % parts - part
+    whole = paired == (part + 1) % parts
+    sets, n_shared = _shared_elements(np.frombuffer(b"".join(rows["elements"]), np.uint64), sizes)
+    known = np.array([len(s) for s in sets])
     signatures = np.zeros((len(sets), SIGNATURE_BITS // 8), np.uint8)
     for i, s in enumerate(sets):
         bits = np.zeros(SIGNATURE_BITS, bool)
-        bits[(mix(s) >> np.uint64(54)).astype(np.int64)] = True
+        bits[s % SIGNATURE_BITS] = True
         signatures[i] = np.packbits(bits)
-    signatures = signatures.view(np.uint64)
-    group, links = np.arange(len(sets)), []
+    signatures = np.ascontiguousarray(signatures.view(np.uint64).T)
+    group, n, own = np.arange(len(sets)), np.zeros(len(sets), np.int64), np.zeros(n_shared, bool)
     for i, size in enumerate(sizes):
-        end = np.searchsorted(sizes, size * 100 // percent, side="right")
-        others = i + 1 + np.flatnonzero(group[i + 1 : end] != group[i])
-        total = size + sizes[others]
-        overlap = (total - np.bitwise_count(signatures[others] ^ signatures[i]).sum(axis=1, dtype=np.int64)) // 2
-        likely = overlap * (100 + percent) >= percent * total
-        for j in others[likely][np.argsort(-overlap[likely], kind="stable")]:
-            if group[i] != group[j]:
-                both = len(np.intersect1d(sets[i], sets[j], assume_unique=True))
-                if both * (100 + percent) >= percent * (size + sizes[j]):
-                    group[group == group[j]] = group[i]
-                    links.append((ids[i], ids[j]))
-    return pd.DataFrame(links, columns=["id", "other"], dtype="int64")
+        after = slice(i + 1, np.searchsorted(sizes, size * 100 // percent, side="right"))
+        differ = np.bitwise_count(signatures[:, after] ^ signatures[:, i : i + 1]).sum(axis=0, dtype=np.int32)
+        needed = -(-percent * (size + sizes[after]) // (100 + percent))
+        found = i + 1 + np.flatnonzero(((known[i] + known[after] - differ) // 2 >= needed) & (whole[i] | (part[after] != part[i])))
+        if len(found) and n_shared > SIGNATURE_BITS:
+            own[sets[i]] = True
+            starts = np.cumsum(known[found]) - known[found]
+            both = np.add.reduceat(own[np.concatenate([sets[j] for j in found])], starts, dtype=np.int64)
+            own[sets[i]] = False
+            found = found[both >= needed[found - i - 1]]
+        n[i] += copies[found].sum()
+        n[found] += copies[i]
+        apart = np.unique(group[found][group[found] != group[i]])
+        if len(apart):
+            group[np.isin(group, apart)] = group[i]
+    linked = n > 0
+    return pd.DataFrame({"id": ids[linked], "other": ids[group[linked]], "n": n[linked]})
+
+
+def _shared_elements(elements: np.ndarray, sizes: np.ndarray) -> tuple[list[np.ndarray], int]:
+    """Of each set, the elements that other sets have too, numbered from 0, and how many there are in all."""
+    _, codes, counts = np.unique(elements, return_inverse=True, return_counts=True)
+    shared = counts > 1
+    numbers = np.cumsum(shared) - 1
+    keep = shared[codes]
+    ends = np.cumsum(np.add.reduceat(keep, np.cumsum(sizes) - sizes, dtype=np.int64))
+    return np.split(numbers[codes[keep]], ends[:-1]), int(shared.sum())

@@ -6,6 +6,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from concordat.llm import similar_sets
 from concordat.llm.chat import Template, format_conversations, read_back
 from concordat.llm.contamination import benchmark_windows, is_contaminated, mark_benchmark_passages
 from concordat.llm.languages import learn_languages, predict_language
@@ -59,6 +60,18 @@ def test_similar_documents_equal_brute_force(docs):
     assert by_id(group_similar(docs, 3, 90), "n_shingles", "component_id") == {i: (len(s), first[i]) for i, s in sets.items()}
 
 
+@pytest.mark.parametrize("tile", [100, 1 << 21])
+def test_every_link_of_a_family_of_near_copies_counts(spark, docs, monkeypatch, tile):
+    monkeypatch.setattr(similar_sets, "TILE_ELEMENTS", tile)
+    # Every text has a last word of its own, or two or six; the first one is there twice.
+    texts = [LONG + " a", LONG + " a", LONG + " b", LONG + " c", LONG + " d e", LONG + " f g h i j k", "something else"]
+    sets = [{tuple(t.split()[k : k + 3]) for k in range(max(1, len(t.split()) - 2))} for t in texts]
+    links = {i: sum(i != j and 100 * len(a & b) >= 95 * len(a | b) for j, b in enumerate(sets)) for i, a in enumerate(sets)}
+    assert list(links.values()) == [4, 4, 4, 4, 4, 0, 0]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert by_id(group_similar(rows, 3, 95), "n_links") == links
+
+
 def test_repeated_lines_go_and_the_first_stays(docs):
     kept = by_id(drop_repeated_lines(docs), "text")
     assert kept[8] == LONG and kept[9] == "" and kept[10] == ""
