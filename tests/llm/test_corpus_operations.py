@@ -6,6 +6,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from concordat.llm import similar_sets
 from concordat.llm.chat import Template, format_conversations, read_back
 from concordat.llm.contamination import benchmark_windows, is_contaminated, mark_benchmark_passages
@@ -85,6 +86,12 @@ def test_short_lines_go_only_if_all_their_words_repeat(spark, docs):
     assert by_id(drop_repeated_lines(rows), "text", "n_removed") == {1: (title, 0), 2: ("", 2), 3: ("A Title more\nTitle A\n\nTitle", 1)}
 
 
+def test_copies_of_texts_with_blank_lines_leave_no_document(spark, docs):
+    paragraphs = f"{LONG}\n\n{LONG[:200]}\n\n{LONG[200:]}"
+    rows = spark.createDataFrame([(1, paragraphs, 0), (2, paragraphs, 0)], "doc_id long, text string, n_chars int")
+    assert by_id(corpus_pipeline.remove_repeated_lines(spark, rows, ""), "text") == {1: paragraphs}
+
+
 @pytest.mark.parametrize("most", [0, 1000])
 def test_benchmark_passages_by_set_and_by_join(spark, docs, most):
     items = spark.createDataFrame([(1, " ".join(f"Word{i}" for i in range(10, 30))), (2, None), (3, "!"), (4, "four, FIVE")], "item_id long, text string")
