@@ -23,22 +23,20 @@ A_LETTER = re.compile(r"[^\W\d_]")
 
 
 class LanguageFilters:
-    """One Bloom filter per language, stored as slices: a slot holds one bit for each language.
+    """One Bloom filter per language, stored as slices: a slot holds one bit for each of 64 languages.
 
     Two slots are read for a five-gram and joined with AND, which gives the set of all languages
-    that may contain it. ``errors`` is each filter's measured share of wrongly contained grams.
+    that may contain it. Every further 64 languages have slots of their own. ``errors`` is each filter's measured share of wrongly contained grams.
     """
 
     def __init__(self, languages: list[str], grams: list[np.ndarray]):
-        if len(languages) > 64:
-            raise ValueError("at most 64 languages fit in one slot")
         self.languages = languages
-        kind = next(t for t in (np.uint8, np.uint16, np.uint32, np.uint64) if len(languages) <= np.iinfo(t).bits)
-        self.slots = np.zeros(1 << SLOT_BITS, dtype=kind)
+        kind = next(t for t in (np.uint8, np.uint16, np.uint32, np.uint64) if min(len(languages), 64) <= np.iinfo(t).bits)
+        self.slots = [np.zeros(1 << SLOT_BITS, dtype=kind) for _ in range(0, len(languages), 64)]
         for i, own in enumerate(grams):
             for slot in self._slots(own):
-                np.bitwise_or.at(self.slots, slot, kind(1 << i))
-        self.errors = np.array([np.mean(self.slots >> kind(i) & kind(1)) ** 2 for i in range(len(languages))])
+                np.bitwise_or.at(self.slots[i // 64], slot, kind(1 << i % 64))
+        self.errors = np.array([np.mean(self.slots[i // 64] >> kind(i % 64) & kind(1)) ** 2 for i in range(len(languages))])
 
     @staticmethod
     def _slots(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -49,10 +47,11 @@ class LanguageFilters:
         """For each text and language, the share of the text's five-grams that the language contains."""
         grams, owner = five_grams(*text_bytes(texts))
         first, second = self._slots(grams)
-        masks = self.slots[first] & self.slots[second]
+        masks = [slots[first] & slots[second] for slots in self.slots]
+        kind = self.slots[0].dtype.type
         n = np.maximum(np.bincount(owner, minlength=len(texts)), 1)
         found = np.stack(
-            [np.bincount(owner[(masks >> masks.dtype.type(i) & masks.dtype.type(1)).astype(bool)], minlength=len(texts)) for i in range(len(self.languages))], axis=1
+            [np.bincount(owner[(masks[i // 64] >> kind(i % 64) & kind(1)).astype(bool)], minlength=len(texts)) for i in range(len(self.languages))], axis=1
         )
         return np.clip((found / n[:, None] - self.errors) / (1 - self.errors), 0, 1)
 

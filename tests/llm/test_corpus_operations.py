@@ -126,6 +126,14 @@ def test_page_text_without_furniture(spark, docs):
     assert texts[1] == "Big & bold Something new End" and texts[2] == texts[3] == ""
 
 
+def test_more_languages_than_bits_in_a_slot(spark, docs):
+    # Made up: 130 languages of one word each.
+    words = {f"l{i}": f"{chr(97 + i % 26) * 3}{chr(97 + i // 26) * 3}" for i in range(130)}
+    data = spark.createDataFrame([(w, lang) for lang, w in words.items()], "text string, lang string")
+    found = predict_language(data, learn_languages(data)).select("lang", "lang_pred")
+    assert by_id(found, "lang_pred") == {lang: lang for lang in words}
+
+
 def test_languages_and_toxicity_learned_from_small_rows(spark, docs):
     # Made up: two toy languages and one insult.
     rows = [(i, f"the other weather number{i} gathers", "en", 0) for i in range(40)] + [(100 + i, f"eine kleine nummer{i} scheint heute", "de", 0) for i in range(40)]
