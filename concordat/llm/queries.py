@@ -7,12 +7,15 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from concordat.llm.bit_clusters import cluster_vectors, with_inertia
 from concordat.llm.chat import format_conversations, read_back
 from concordat.llm.contamination import contamination_report
+from concordat.llm.filter_audit import audit_orders, failure_combinations
 from concordat.llm.languages import learn_languages, predict_language
 from concordat.llm.line_dedup import drop_repeated_lines
 from concordat.llm.main_text import extract_main_text
 from concordat.llm.piece_sampling import encode_pieces
+from concordat.llm.sharding import assign_shards
 from concordat.llm.similar_documents import group_similar
 from concordat.llm.token_counts import count_tokens
 from concordat.llm.toxicity import REJECT_AT, learn_toxicity, score_toxicity
@@ -105,3 +108,22 @@ def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> Data
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share nine in ten of their three-word shingles."""
     return group_similar(_table(spark, data_dir, "documents").select("doc_id", "text"), words=3, percent=90)
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A shuffled place for every document in one of 24 shards of equal length."""
+    text = F.coalesce("text", F.lit(""))
+    rows = _table(spark, data_dir, "documents").select("doc_id", (F.octet_length(text) + 8).cast("long").alias("size"), F.crc32(text).alias("text_crc32"))
+    placed = assign_shards(rows, 24, ["doc_id", "size", "text_crc32"])
+    return placed.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five document filters remove in each of their 120 orders, per language."""
+    combinations = failure_combinations(_table(spark, data_dir, "documents"))
+    return audit_orders(combinations, _table(spark, data_dir, "labels"))
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cluster of every embedding after ten rounds around eight centroids."""
+    return with_inertia(*cluster_vectors(_table(spark, data_dir, "embeddings")))
