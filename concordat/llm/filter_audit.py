@@ -11,6 +11,10 @@ from concordat.operators.shape import bounded_broadcast
 from concordat.session import shared_dir
 
 
+#: Rows of one text that a task compares, on average.
+PART_ROWS = 256
+
+
 def text_failures(text: Column) -> dict[str, Column]:
     """Four conditions under which a text fails, by the letter of their filter.
 
@@ -26,17 +30,19 @@ def text_failures(text: Column) -> dict[str, Column]:
     }
 
 
-def repeated_texts(docs: DataFrame) -> DataFrame:
+def repeated_texts(docs: DataFrame, part_rows: int = PART_ROWS) -> DataFrame:
     """The rows of ``docs`` (``id``, ``hash``, ``text``) whose text a smaller id has too.
 
-    Only texts whose hash occurs more than once are shuffled. They are compared with the first holder of each such text, so
-    a text with any number of copies is one row on that side, and Spark can split its copies on the other.
+    Only texts whose hash occurs more than once are shuffled. They are compared with the first holder of each such text. A hash
+    with many rows is dealt to several tasks of about ``part_rows`` rows, each of which gets a copy of that holder.
     """
-    counts = docs.groupBy("hash").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("hash")
-    suspects = docs.join(bounded_broadcast(counts), "hash", "left_semi")
-    first = suspects.groupBy("hash", "text").agg(F.min("id").alias("id")).alias("first")
-    same = (F.col("own.hash") == F.col("first.hash")) & (F.col("own.text") == F.col("first.text")) & (F.col("first.id") < F.col("own.id"))
-    return suspects.alias("own").join(first, same, "left_semi")
+    counts = docs.groupBy("hash").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("hash", F.ceil(F.col("n") / part_rows).alias("parts"))
+    suspects = docs.join(bounded_broadcast(counts), "hash")
+    first = suspects.groupBy("hash", "text", "parts").agg(F.min("id").alias("id"))
+    first = first.withColumn("part_no", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))).alias("first")
+    own = suspects.withColumn("part_no", F.pmod(F.xxhash64("id"), F.col("parts"))).alias("own")
+    same = [F.col(f"own.{c}") == F.col(f"first.{c}") for c in ("hash", "text", "part_no")]
+    return own.join(first, [*same, F.col("first.id") < F.col("own.id")], "left_semi").drop("parts", "part_no")
 
 
 def failure_combinations(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", part_col: str = "lang") -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from concordat.llm import queries
 from concordat.llm.bit_clusters import cluster_vectors, dot, from_planes, to_planes, with_inertia
-from concordat.llm.filter_audit import audit_orders, failure_combinations
+from concordat.llm.filter_audit import audit_orders, failure_combinations, repeated_texts
 from concordat.llm.sharding import assign_shards, longest_walk, permuted, write_shards
 
 VECTOR_SCHEMA = "vec_id long, embedding array<float>, cluster string"
@@ -123,6 +123,13 @@ def test_filter_audit_of_rows_without_ids_and_of_no_rows(spark):
     assert audit_orders(failure_combinations(docs.limit(0)), labels).isEmpty()
 
 
+@pytest.mark.parametrize("part_rows", [2, 1000])
+def test_many_copies_are_compared_in_parts(spark, part_rows):
+    rows = [(i, i % 3 and "same" or f"own {i % 5}", i % 2) for i in range(60)]  # the hash takes two values only
+    found = repeated_texts(spark.createDataFrame(rows, "id long, text string, hash int"), part_rows)
+    assert sorted(r["id"] for r in found.collect()) == [i for i, t, h in rows if any((t, h) == r[1:] for r in rows[:i])]
+
+
 def plain_clusters(vectors, k, rounds):
     rows = {i: [int(np.floor(1024 * float(np.float32(x)))) for x in v] for i, v in vectors.items()}
     centroids = [rows[i] for i in sorted(rows, key=lambda i: hashlib.sha256(f"3:{i}".encode()).hexdigest())[:k]]
@@ -156,8 +163,8 @@ def test_clusters_of_no_vectors_repeated_rows_and_missing_ids(spark):
     table = spark.createDataFrame(rows, VECTOR_SCHEMA)
     assert with_inertia(*cluster_vectors(table.limit(0))).isEmpty()
     found = with_inertia(*cluster_vectors(table, k=2)).collect()
-    # Both centroids start at the vector of id 1, so the first takes all rows; their mean is 819 after rounding down.
-    assert sorted((r["vec_id"] or 0, r["cluster"], r["distance"]) for r in found) == [(0, 0, 64 * 205**2)] * 3 + [(1, 0, 64 * 307**2)] * 2
+    # Both centroids start at the vector of id 1. The first takes all rows and moves away, so the second gets its own back.
+    assert sorted((r["vec_id"] or 0, r["cluster"], r["distance"]) for r in found) == [(0, 0, 0)] * 3 + [(1, 1, 0)] * 2
 
 
 def test_planes_hold_vectors_exactly():
