@@ -136,7 +136,7 @@ def with_parsed_date(df: DataFrame, text_col: str, out: str) -> DataFrame:
 
     ``text_qualifier`` is the whole input in double quotes when the date needs a text note, and
     ``coded`` the ordered coded qualifier items otherwise (see ``qualifier_values``). For a lone
-    '?' every field is null; for an error only ``error`` is set.
+    '?' every field is null; for an error only ``error`` is set, and ``bound`` if the text has one kind of bound word.
     """
     return with_parsed_dates(df, [(text_col, out)])
 
@@ -212,7 +212,7 @@ def _parsed(t: Column, rule: Column, year: Column, ante: Column, post: Column) -
         F.when(valid, precision).alias("precision"),
         F.when(valid, time).alias("time"),
         error.alias("error"),
-        F.when(valid, bound).alias("bound"),
+        F.when(~(ante & post), bound).alias("bound"),
         F.when(valid, text_qualifier).alias("text_qualifier"),
         F.when(valid, coded).alias("coded"),
     )

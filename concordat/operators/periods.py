@@ -11,12 +11,6 @@ from concordat.operators.shape import BROADCAST_ROW_LIMIT, measured
 PAIRS = "array<struct<property:string,value:string>>"
 
 
-def normalize_dates(df: DataFrame, col: str, out: str = "date") -> DataFrame:
-    """Add the parsed struct of a date text column (rule, year, precision, time, error, bound,
-    qualifiers). Evaluated row by row on the JVM: no shuffle, no Python."""
-    return with_parsed_date(df, col, out)
-
-
 def with_parsed_texts(df: DataFrame, pairs: list[tuple[str, str]], limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Parse date text columns, each distinct text once.
 

@@ -85,8 +85,3 @@ def with_sequence(df: DataFrame, order: list[Column], name: str = "seq") -> Data
 def deny(c: Column, values) -> Column:
     """True unless the value is in the deny-list; a null value is kept (never denied)."""
     return ~F.coalesce(c.isin(list(values)), F.lit(False))
-
-
-def null_safe_key(*cols: Column) -> Column:
-    """A struct usable as an equi-join key in which nulls compare equal."""
-    return F.struct(*cols)

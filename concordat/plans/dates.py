@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from concordat.functions.dates import qualifier_values, with_parsed_date
-from concordat.operators.periods import normalize_periods
+from concordat.operators.periods import normalize_periods, with_parsed_texts
 from concordat.sources.snapshot import Snapshot
 
 
@@ -131,7 +131,7 @@ NORMALIZE_DATE_TEXT_SQL = f"SELECT text, rule, year, precision, time, error FROM
 
 DATE_BOUNDS_QUALIFIERS_SQL = f"""
 SELECT text,
-  CASE WHEN valid THEN CASE WHEN ante THEN 'ante' WHEN post THEN 'post' END END AS bound,
+  CASE WHEN ante AND post THEN NULL WHEN ante THEN 'ante' WHEN post THEN 'post' END AS bound,
   CASE WHEN NOT valid THEN NULL
        WHEN rule IN (1, 7) THEN []
        WHEN rule = 12 THEN CASE WHEN {_g(12, 2)} - {_g(12, 1)} = 1 THEN ['Q912616'] ELSE ['"' || text || '"'] END
@@ -151,6 +151,40 @@ def office_date_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return rejects
 
 
+def plain_year(parsed: Column) -> Column:
+    """The year of a parsed date that names just a year, without bound or qualifier; else null."""
+    plain = (parsed["precision"] == 9) & parsed["bound"].isNull() & parsed["text_qualifier"].isNull() & (F.size(parsed["coded"]) == 0)
+    return F.when(plain, parsed["year"])
+
+
+def offices_outside_life(offices: DataFrame, persons: DataFrame) -> DataFrame:
+    """Offices that end before they begin, or begin or end outside their holder's life, one row per reason.
+
+    → id, person_id, date_begin, date_end, birth, death, reason. Only plain years count; of several births of a person the
+    earliest does, of several deaths the latest. The same year is never a fault.
+    """
+    dated = with_parsed_texts(offices.select("id", "person_id", "date_begin", "date_end").distinct(), [("date_begin", "b"), ("date_end", "e")])
+    dated = dated.select("id", "person_id", "date_begin", "date_end", plain_year(F.col("b")).alias("begins"), plain_year(F.col("e")).alias("ends"))
+    dated = dated.filter(F.coalesce("begins", "ends").isNotNull())
+    lives = with_parsed_texts(persons.select("id", "date_of_birth", "date_of_death"), [("date_of_birth", "b"), ("date_of_death", "d")])
+    lives = lives.groupBy(F.col("id").alias("person_id")).agg(F.min(plain_year(F.col("b"))).alias("birth"), F.max(plain_year(F.col("d"))).alias("death"))
+    lives = lives.filter(F.coalesce("birth", "death").isNotNull())
+    first, last = F.least("begins", "ends"), F.greatest("begins", "ends")  # nulls don't count
+    reasons = F.array(
+        F.when(F.col("ends") < F.col("begins"), "end_before_begin"),
+        F.when(first < F.col("birth"), "before_birth"),
+        F.when(last > F.col("death"), "after_death"),
+    )
+    found = dated.join(lives, "person_id", "left").withColumn("reason", F.explode(F.array_compact(reasons)))
+    return found.select("id", "person_id", "date_begin", "date_end", "birth", "death", "reason")
+
+
+def impossible_office_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Offices whose dates can't be right, with the reason."""
+    s = Snapshot(spark, data_dir)
+    return offices_outside_life(s.wiag_offices, s.wiag_persons)
+
+
 def date_rule_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Date texts counted per parsing rule and error, with up to three example texts each.
 

@@ -172,10 +172,11 @@ def annotate_offices(s: Snapshot, cat: Catalogues | None = None) -> DataFrame:
     """
     cat = cat or Catalogues(s)
     offices = s.wiag_offices
-    o = cat.role_lookup(with_place_gate(offices, cat))
+    # Dates come first: their distinct texts are then read from the bare office table.
+    o = normalize_periods(offices).withColumnRenamed("error", "date_error")
+    o = cat.role_lookup(with_place_gate(o, cat))
     res, _, _ = resolution(offices, cat)
     o = _key_join(o, res, ["name", "institution", "diocese"])
-    o = normalize_periods(o).withColumnRenamed("error", "date_error")
     blocked = (
         F.when(~F.col("kept"), F.lit("place"))
         .when(~deny(F.col("name"), profile.APPLICANT_ROLES), F.lit("scope"))
@@ -341,9 +342,11 @@ def role_rows(s: Snapshot, cat: Catalogues) -> DataFrame:
 
 def institution_role_rows(s: Snapshot, cat: Catalogues) -> DataFrame:
     """Distinct complete (role, institution) keys of kept offices whose institution-role search
-    found nothing. Built once per job."""
+    found nothing and that lack nothing else: not held by applicants or by persons without an item.
+    Built once per job."""
     def build():
-        kept = _kept_with_roles(s, cat).filter(F.col("role_fg_id").isNotNull())
+        kept = _kept_with_roles(s, cat).filter(
+            deny(F.col("name"), profile.APPLICANT_ROLES) & F.col("role_fg_id").isNotNull() & F.col("factgrid").isNotNull())
         res, _, _ = resolution(s.wiag_offices, cat)
         kept = _key_join(kept, res, ["name", "institution", "diocese"]).filter(F.col("status") == "not_found")
         return (
@@ -394,8 +397,9 @@ def translate_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return translations(s, Catalogues(s))
 
 
-def _english(s: Snapshot, cat: Catalogues, context: str) -> DataFrame:
-    return translations(s, cat).filter(F.col("context") == context).select("lde", "len")
+def _with_english(rows: DataFrame, cat: Catalogues) -> DataFrame:
+    """Add ``len``, the graph's English label for the German one in ``lde``."""
+    return rows.join(cat.glossary.select(F.col("de").alias("lde"), F.col("en").alias("len")), "lde", "left")
 
 
 def new_roles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -405,7 +409,7 @@ def new_roles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def role_records(s: Snapshot, cat: Catalogues) -> DataFrame:
-    rows = role_rows(s, cat).withColumnRenamed("name", "lde").join(_english(s, cat, "role"), "lde", "left")
+    rows = _with_english(role_rows(s, cat).withColumnRenamed("name", "lde"), cat)
     return rows.select(
         F.lit(None).cast("string").alias("qid"), "lde", "len",
         F.lit(None).cast("string").alias("dde"), F.lit(None).cast("string").alias("den"),
@@ -420,15 +424,11 @@ def new_institution_roles(spark: SparkSession, data_dir: str) -> DataFrame:
     return institution_role_records(s, Catalogues(s))
 
 
-def institution_role_records(s: Snapshot, cat: Catalogues, applicants: bool = True) -> DataFrame:
-    """Creation rows for missing institution roles; ``applicants=False`` leaves out the roles of
-    applicants, whose offices are never written."""
-    rows = institution_role_rows(s, cat)
-    if not applicants:
-        rows = rows.filter(deny(F.col("name"), profile.APPLICANT_ROLES))
-    rows = rows.withColumn(
+def institution_role_records(s: Snapshot, cat: Catalogues) -> DataFrame:
+    """Creation rows for missing institution roles."""
+    rows = institution_role_rows(s, cat).withColumn(
         "lde", F.concat(matching.search_name(F.col("name")), F.lit(" "), F.col("institution")))
-    rows = rows.join(_english(s, cat, "institution_role"), "lde", "left")
+    rows = _with_english(rows, cat)
     return rows.select(
         F.lit(None).cast("string").alias("qid"), "lde", "len",
         F.lit(None).cast("string").alias("dde"), F.lit(None).cast("string").alias("den"),
@@ -456,7 +456,7 @@ def office_import(s: Snapshot) -> dict[str, DataFrame]:
         "institution_number_review": cat.institution_review,
         "new_institutions": new_institution_rows(s, cat),
         "new_roles": role_records(s, cat),
-        "new_institution_roles": institution_role_records(s, cat, applicants=False),
+        "new_institution_roles": institution_role_records(s, cat),
         "translations": translations(s, cat),
         "statements": statement_line(annotated),
     }
@@ -621,7 +621,7 @@ WHERE (name IS NULL OR name NOT IN ({_APPLICANTS})) AND role_fg_id IS NULL
 _INSTITUTION_ROLE_ROWS_SQL = f"""
 SELECT DISTINCT k.name, k.institution, k.institution_id, k.role_id, k.role_fg_id, k.fg_institution_id
 FROM ({_KEPT_ROLES_SQL}) k JOIN (SELECT * FROM ({RESOLVE_INSTITUTION_ROLES_SQL}) WHERE status = 'not_found') r ON r.id = k.id
-WHERE k.role_fg_id IS NOT NULL AND k.name IS NOT NULL AND k.institution IS NOT NULL AND k.institution_id IS NOT NULL
+WHERE k.role_fg_id IS NOT NULL AND k.factgrid IS NOT NULL AND k.name NOT IN ({_APPLICANTS}) AND k.institution IS NOT NULL AND k.institution_id IS NOT NULL
   AND k.role_id IS NOT NULL AND k.fg_institution_id IS NOT NULL
 """
 

@@ -117,16 +117,21 @@ WHERE NOT EXISTS (SELECT 1 FROM wiag_offices o WHERE o.person_id = p.id)
 """
 
 
+def persons_to_create(s: Snapshot) -> DataFrame:
+    """The distinct WIAG person rows (ID as person_id) without a graph item whose person holds at least one office."""
+    holders = s.wiag_offices.select(F.col("person_id").alias("id"))
+    return _candidates(s).join(holders, "id", "left_semi").withColumnRenamed("id", "person_id")
+
+
 def new_person_rows(s: Snapshot) -> DataFrame:
     """Creation records of persons not yet in the graph who hold at least one office."""
     offices = s.wiag_offices
     summary = summaries.ranked_summary(offices)
     best = summaries.best_per_group(offices)
     groups = summaries.group_values(offices)
-    persons = _candidates(s).join(offices.select(F.col("person_id").alias("id")), "id", "left_semi")
     bio = F.col("biographical_dates")
     return (
-        persons.withColumnRenamed("id", "person_id")
+        persons_to_create(s)
         .join(summary, "person_id")
         .join(best, "person_id")
         .join(groups, "person_id", "left")
@@ -197,12 +202,8 @@ def chapter_of_offices(offices: DataFrame) -> DataFrame:
     return offices.filter(inst.startswith(profile.CHAPTER_PREFIX)).select("person_id", inst.alias("chapter")).distinct()
 
 
-def persons_by_chapter_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """New persons split by cathedral chapter ('' for none), with the line count of each block."""
-    s = Snapshot(spark, data_dir)
-    blocks = block_lines(new_person_rows(s)).select("person_id", F.size("lines").cast("int").alias("blocks"))
-    chapters = chapter_of_offices(s.wiag_offices)
-    return (
-        blocks.join(chapters, "person_id", "left")
-        .select(F.coalesce(F.col("chapter"), F.lit("")).alias("chapter"), "person_id", "blocks")
-    )
+def chapter_block_sizes(new_persons: DataFrame, offices: DataFrame) -> DataFrame:
+    """New persons by cathedral chapter ('' for none) with the number of lines of their creation blocks."""
+    blocks = block_lines(new_persons).select("person_id", F.size("lines").cast("int").alias("blocks"))
+    by_chapter = blocks.join(chapter_of_offices(offices), "person_id", "left")
+    return by_chapter.select(F.coalesce("chapter", F.lit("")).alias("chapter"), "person_id", "blocks")

@@ -14,6 +14,10 @@ LOOKUP_TABLES = ("registry_responses",)
 ALL_TABLES = REGISTER_TABLES + WIAG_TABLES + GRAPH_TABLES + LOOKUP_TABLES
 
 
+# Tables that are also kept as the previous run read them, under their name with "_before".
+TABLES_WITH_EARLIER_STATE = ("dpr_persons", "wiag_persons", "fg_triples")
+
+
 class Snapshot:
     """Lazily opened tables of one snapshot folder (``<folder>/<name>.parquet``).
 
@@ -46,6 +50,10 @@ class Snapshot:
         merged.update(tables)
         return Snapshot(self.spark, self.folder, merged)
 
+    def before(self) -> "Snapshot":
+        """The snapshot that the previous run read."""
+        return self.with_tables(**{name: self.table(f"{name}_before") for name in TABLES_WITH_EARLIER_STATE})
+
     def derived(self, name: str, build) -> DataFrame:
         """A table derived from this snapshot, built once and written as a reliable checkpoint.
 
