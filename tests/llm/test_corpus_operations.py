@@ -3,11 +3,12 @@
 import os
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from concordat.llm import similar_sets
+from concordat.llm import similar_sets, vector_search
 from concordat.llm.chat import Template, format_conversations, read_back
 from concordat.llm.contamination import benchmark_windows, is_contaminated, mark_benchmark_passages
 from concordat.llm.languages import learn_languages, predict_language
@@ -119,6 +120,32 @@ def test_nearest_vectors_with_ties_and_odd_vectors(spark, docs):
     assert [tuple(r) for r in found.orderBy("rank").collect()] == [(0, 1, 1, 65536), (0, 2, 2, 65536), (0, 3, 3, 65536)]
 
 
+@pytest.mark.parametrize("size", [1, 100_000])
+def test_nearest_vectors_over_shards_and_leaves(spark, docs, monkeypatch, size):
+    monkeypatch.setattr(vector_search, "SHARD_ROWS", 100)
+    # Made up: few different components, so there are many ties; one vector is there many times.
+    random = np.random.default_rng(5)
+    vectors = {i: (random.integers(-2, 3, 8) * size).tolist() if i % 4 else [size] * 8 for i in range(350)}
+    exact = {i: [256 * x for x in v] for i, v in vectors.items()}
+    expected = set()
+    for q in range(0, 350, 2):
+        best = sorted((-sum(a * b for a, b in zip(exact[q], v, strict=True)), i) for i, v in exact.items() if i != q)[:5]
+        expected |= {(q, rank, i, -score) for rank, (score, i) in enumerate(best, 1)}
+    data = spark.createDataFrame([(i, [float(x) for x in v]) for i, v in vectors.items()], "vec_id long, embedding array<float>")
+    assert {tuple(r) for r in top_k(data, F.col("vec_id") % 2 == 0).collect()} == expected
+    assert top_k(data.limit(0), F.col("vec_id") % 2 == 0).isEmpty()
+
+
+def test_tree_of_several_leaves_finds_what_a_scan_finds():
+    random = np.random.default_rng(6)
+    vectors = np.floor(random.normal(size=(3000, 4)) * 5)
+    rows, scores = vector_search.KdTree(vectors).search(vectors[:200], 7, np.full(200, -np.inf), np.arange(200))
+    every = vectors[:200] @ vectors.T
+    every[np.arange(200), np.arange(200)] = -np.inf
+    best = np.argsort(-every, axis=1, kind="stable")[:, :7]
+    assert (rows == best).all() and (scores == np.take_along_axis(every, best, axis=1)).all()
+
+
 def test_page_text_without_furniture(spark, docs):
     page = "<html><head><title>t</title></head><body><nav><li>menu</li></nav><article><h1>Big &amp; bold</h1><p>Some<b>thing</b>\n new<div class='comments'>first!</div><p>End</article><footer>(c)</footer>"
     pages = spark.createDataFrame([(1, page), (2, None), (3, ""), (4, "<p")], "page_id long, html string")
