@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, LongType, StringType, StructField, StructType
 
-from concordat.llm.similar_sets import clusters, in_tiles, prefix_length
+from concordat.llm.similar_sets import clusters, first_of_each, in_tiles, prefix_length
 from concordat.llm.texts import NOT_SPACE, mix, shingle_hashes, slices, text_bytes, word_hashes
 from concordat.operators.shape import bounded_broadcast
 from concordat.session import shared_dir
@@ -67,6 +67,18 @@ def rarest_first(shingles: np.ndarray, rarity: np.ndarray) -> np.ndarray:
     return shingles[np.lexsort((shingles, rarity[_range(shingles)]))]
 
 
+def line_sets(hashes: np.ndarray, edges: np.ndarray, rarity: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct shingles of all lines, line by line and the rarest first; the lines that have any, and how many."""
+    line = np.repeat(np.arange(len(edges) - 1), np.diff(edges))
+    whole = line[: -SHINGLE_WORDS + 1] == line[SHINGLE_WORDS - 1 :]
+    shingles, line = shingle_hashes(hashes, SHINGLE_WORDS)[whole], line[: -SHINGLE_WORDS + 1][whole]
+    order = np.lexsort((shingles, rarity[_range(shingles)], line))
+    shingles, line = shingles[order], line[order]
+    fresh = np.ones(len(line), bool)
+    fresh[1:] = (shingles[1:] != shingles[:-1]) | (line[1:] != line[:-1])
+    return shingles[fresh], *np.unique(line[fresh], return_counts=True)
+
+
 def by_rarity(words: np.ndarray, rarity: np.ndarray) -> np.ndarray:
     """A line's distinct shingles, the rarest first."""
     return rarest_first(np.unique(shingle_hashes(words, SHINGLE_WORDS)), rarity)
@@ -101,23 +113,24 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
         for batch in batches:
             for part in slices(batch, 1):
                 hashes, edges, owner, number = line_words(part.column(1))
-                long = np.flatnonzero(np.diff(edges) >= SHINGLE_WORDS)
-                ordered = [by_rarity(hashes[edges[i] : edges[i + 1]], rarity.value) for i in long]
+                shingles, long, sizes = line_sets(hashes, edges, rarity.value)
                 short, whole = short_lines(hashes, edges)
-                sums = np.array([mix(s).sum(dtype=np.uint64) for s in ordered], np.uint64)
+                starts = np.cumsum(sizes) - sizes
+                sums = np.add.reduceat(mix(shingles), starts) if len(long) else np.zeros(0, np.uint64)
                 nodes = mix(np.concatenate([sums, mix(whole)])).view(np.int64)
-                sizes = np.array([*map(len, ordered), *[1] * len(short)], np.int64)
-                # Only an equal line resembles a short one, and equal lines are one node, so it needs no keys.
-                keys = [s[: prefix_length(len(s), PERCENT)].view(np.int64) for s in ordered] + [np.zeros(0, np.int64)] * len(short)
+                # Only an equal line resembles a short one, and equal lines are one node, so neither it nor a repeated line needs keys.
+                n_keys = np.where(first_of_each(nodes[: len(long)]), prefix_length(sizes, PERCENT), 0)
+                is_key = np.arange(len(shingles)) - np.repeat(starts, sizes) < np.repeat(n_keys, sizes)
+                ends = np.cumsum(np.concatenate([[0], n_keys, np.zeros(len(short), np.int64)]))
+                keys = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(shingles[is_key].view(np.int64)))
                 at = np.concatenate([long, short])
+                sizes = np.concatenate([sizes, np.ones(len(short), np.int64)])
                 columns = [part.column(0).take(pa.array(owner[at])), pa.array(number[at]), pa.array(nodes), pa.array(sizes)]
-                yield pa.RecordBatch.from_arrays([*columns, pa.array(keys, pa.list_(pa.int64()))], schema.names)
+                yield pa.RecordBatch.from_arrays([*columns, keys], schema.names)
 
     lines = texts.mapInArrow(describe, schema).checkpoint()
-    distinct = lines.groupBy("node").agg(
-        F.min(F.struct("id", "line")).alias("first"), F.count(F.lit(1)).alias("n"), F.first("size").alias("size"), F.first("keys").alias("keys")
-    )
-    members = clusters(distinct, PERCENT).join(distinct.select("node", "first"), "node")
+    distinct = lines.groupBy("node").agg(F.min(F.struct("id", "line")).alias("first"), F.count(F.lit(1)).alias("n"), F.first("size").alias("size")).checkpoint()
+    members = clusters(lines, distinct, PERCENT).join(distinct.select("node", "first"), "node")
     matched = _later_matches(texts, members, rarity)
     verdicts = distinct.select("node", "first", "n").join(matched.withColumn("goes", F.lit(True)), "node", "left").where("goes OR n > 1")
     removed = lines.select("id", "line", "node").join(verdicts, "node").where(F.col("goes").isNotNull() | (F.struct("id", "line") != F.col("first")))

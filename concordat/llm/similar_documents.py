@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField
 
 from concordat.llm.line_dedup import rarest_first, shingle_rarity
-from concordat.llm.similar_sets import clusters, in_tiles, part_keys, prefix_length
+from concordat.llm.similar_sets import clusters, first_of_each, in_tiles, part_keys, prefix_length
 from concordat.llm.texts import NOT_SPACE, mix, shingle_set, text_bytes, with_columns, word_hashes
 from concordat.operators.components import connected_components
 from concordat.operators.shape import bounded_broadcast
@@ -45,15 +45,17 @@ def group_similar(docs: DataFrame, words: int = 5, percent: int = 80, id_col: st
     def digest(column: pa.Array) -> list[pa.Array]:
         found = list(_sets(column, words))
         digests = [int(mix(np.array([mix(s).sum(dtype=np.uint64) + np.uint64(len(s))])).view(np.int64)[0]) if len(s) else None for s in found]
-        keys = [keys_of(s).view(np.int64) if len(s) else None for s in found]
+        # Of equal sets in this slice, only the first one needs keys.
+        first = first_of_each(np.array([d or 0 for d in digests], np.int64))
+        keys = [keys_of(s).view(np.int64) if len(s) and new else None for s, new in zip(found, first, strict=True)]
         return [pa.array(map(len, found), pa.int64()), pa.array(digests, pa.int64()), pa.array(keys, pa.list_(pa.int64()))]
 
     fields = [StructField("size", LongType()), StructField("digest", LongType()), StructField("keys", ArrayType(LongType()))]
     sets = with_columns(texts, "text", fields, digest).drop("text").checkpoint()
-    distinct = sets.where("size > 0").groupBy("digest").agg(F.min("id").alias("node"), F.count(F.lit(1)).alias("copies"), F.first("size").alias("size"), F.first("keys").alias("keys"))
-    members = clusters(distinct, percent)
-    counted = members.join(distinct.select("node", "copies"), "node")
-    wanted = bounded_broadcast(counted.select(F.col("node").alias("id"), "copies", "cluster", "part", "parts"), rows=members.count())
+    distinct = sets.where("size > 0").groupBy("digest").agg(F.min("id").alias("node"), F.count(F.lit(1)).alias("copies"), F.first("size").alias("size")).checkpoint()
+    members = clusters(sets.withColumnRenamed("digest", "node"), distinct.select(F.col("digest").alias("node"), "size"), percent)
+    named = distinct.select(F.col("node").alias("id"), "copies", F.col("digest").alias("node"))
+    wanted = bounded_broadcast(members.join(named, "node").select("id", "copies", "cluster", "part", "parts"), rows=members.count())
     elements = with_columns(texts.join(wanted, "id"), "text", [StructField("elements", BinaryType())], lambda t: [pa.array([s.tobytes() for s in _sets(t, words)], pa.binary())])
     tiles = in_tiles(elements.drop("text")).groupBy("cluster", "tile")
     links = tiles.applyInPandas(lambda rows: link_tile(rows, percent), "id long, other long, n long").checkpoint()

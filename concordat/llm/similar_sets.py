@@ -59,15 +59,23 @@ def _band(n: int) -> int:
     return band
 
 
-def clusters(nodes: DataFrame, percent: int) -> DataFrame:
+def first_of_each(nodes: np.ndarray) -> np.ndarray:
+    """Which places of an array hold a value for the first time."""
+    found = np.zeros(len(nodes), bool)
+    found[np.unique(nodes, return_index=True)[1]] = True
+    return found
+
+
+def clusters(keyed: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
     """Groups of nodes joined by shared keys: ``node``, ``cluster``, and ``part`` of ``parts`` of its cluster.
 
-    ``nodes`` has ``node`` (a number), ``size`` and ``keys``. Nodes without a partner are left out. The nodes
+    ``keyed`` has ``node`` (a number), ``size`` and ``keys``, and may repeat a node or hold it without keys beside a
+    row that has them; ``nodes`` has each node once, with its ``size``. Nodes without a partner are left out. The nodes
     of a key are chained by size, and the chain is cut where sizes differ too much for a similarity of
     ``percent``: nothing on one side can then be similar to anything on the other. Spark sorts and
     streams the three numbers of each entry, so a key may have any number of nodes.
     """
-    postings = nodes.select("node", "size", F.explode("keys").alias("key"))
+    postings = keyed.select("node", "size", F.explode("keys").alias("key"))
     by_size = Window.partitionBy("key").orderBy("size", "node")
     chained = postings.select("node", "size", F.lag("node").over(by_size).alias("before"), F.lag("size").over(by_size).alias("less"))
     found = connected_components(chained.where((F.col("node") != F.col("before")) & (F.col("less") * 100 >= F.col("size") * percent)), "node", "before")
