@@ -165,30 +165,36 @@ def _later_matches(texts: DataFrame, members: DataFrame, rarity) -> DataFrame:
 def resembling_earlier(rows: pd.DataFrame) -> pd.DataFrame:
     """Lines of a tile that resemble an earlier one, by an index of their rarest shingles.
 
-    A pair is intersected only if its lengths allow enough similarity and if enough shingles follow
+    A pair is counted only if its lengths allow enough similarity and if enough shingles follow
     the first one that both share, given its place in either line.
     """
     rows = rows.sort_values(["id", "line"])
-    lines = [np.frombuffer(e, np.uint64) for e in rows["elements"]]
+    sizes = (rows["elements"].map(len) // 8).tolist()
+    shingles = np.frombuffer(b"".join(rows["elements"]), np.uint64)
+    _, codes, counts = np.unique(shingles, return_inverse=True, return_counts=True)
+    lines = np.split(codes, np.cumsum(sizes)[:-1])
     index: dict[int, list[tuple[int, int]]] = defaultdict(list)
-    matched = []
-    for y, (node, line) in enumerate(zip(rows["node"], lines, strict=True)):
-        size, tried, found = len(line), set(), False
-        prefix = line[: prefix_length(size, PERCENT)].tolist()
-        for at, shingle in enumerate(prefix):
+    own, matched = np.zeros(len(counts), bool), []
+    for y, (node, line, size) in enumerate(zip(rows["node"], lines, sizes, strict=True)):
+        prefix = line[: prefix_length(size, PERCENT)]
+        places = np.flatnonzero(counts[prefix] > 1)  # other shingles are in no other line
+        keys = list(zip(places.tolist(), prefix[places].tolist(), strict=True))
+        tried = set()
+        own[line] = True
+        for at, shingle in keys:
             for x, place in index[shingle]:
-                if found or x in tried:
-                    continue
-                tried.add(x)
-                other = len(lines[x])
-                needed = -(-PERCENT * (size + other) // (100 + PERCENT))
-                if min(size, other) * 100 >= PERCENT * max(size, other) and min(size - at, other - place) >= needed:
-                    found = len(np.intersect1d(line, lines[x], assume_unique=True)) >= needed
-            if found:
-                break
-        if found:
-            matched.append(node)
-        for at, shingle in enumerate(prefix):
+                if x not in tried:
+                    tried.add(x)
+                    other = sizes[x]
+                    needed = -(-PERCENT * (size + other) // (100 + PERCENT))
+                    if min(size, other) * 100 >= PERCENT * max(size, other) and min(size - at, other - place) >= needed <= np.count_nonzero(own[lines[x]]):
+                        matched.append(node)
+                        break
+            else:
+                continue
+            break
+        own[line] = False
+        for at, shingle in keys:
             index[shingle].append((y, at))
     return pd.DataFrame({"node": np.array(matched, np.int64)})
 

@@ -81,6 +81,18 @@ def test_repeated_lines_go_and_the_first_stays(docs):
     assert kept[0] is None and [kept[i] for i in range(1, 8)] == ODD[1:8]
 
 
+def test_lines_that_resemble_earlier_ones_equal_brute_force(spark, docs):
+    # Made up: lines with up to twelve of forty words changed, so some resemble others and some just don't.
+    random = np.random.default_rng(7)
+    base = [f"w{i}" for i in range(40)]
+    lines = [" ".join(f"x{random.integers(99)}" if random.random() < i % 5 / 25 else w for w in base[: 20 + i % 3 * 10]) for i in range(120)]
+    sets = [{tuple(x.split()[k : k + 5]) for k in range(len(x.split()) - 4)} for x in lines]
+    kept = [x for i, (x, a) in enumerate(zip(lines, sets, strict=True)) if not any(100 * len(a & b) >= 80 * len(a | b) for b in sets[:i])]
+    rows = spark.createDataFrame([(i, "\n".join(lines[i * 4 : i * 4 + 4])) for i in range(30)], "doc_id long, text string")
+    found = drop_repeated_lines(rows).orderBy("doc_id").collect()
+    assert 10 < len(kept) < 110 and [x for r in found for x in r["text"].split("\n") if x] == kept
+
+
 def test_short_lines_go_only_if_all_their_words_repeat(spark, docs):
     title = "A Title\n\n" + LONG
     rows = spark.createDataFrame([(1, title), (2, title), (3, "a  TITLE\nA Title more\nTitle A\n\nTitle")], "doc_id long, text string")
