@@ -20,6 +20,8 @@ from concordat.session import shared_dir
 SHINGLE_WORDS = 5
 PERCENT = 80
 RARITY_BITS = 17
+# Shingles of small clusters that are compared in one call, on average.
+CALL_ELEMENTS = 250_000
 
 
 def line_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -158,8 +160,13 @@ def _later_matches(texts: DataFrame, members: DataFrame, rarity) -> DataFrame:
                         found.append({"id": id_, **w, "elements": by_rarity(hashes[edges[at] : edges[at + 1]], rarity.value).tobytes()})
                 yield pa.RecordBatch.from_pylist(found, schema=pa.schema([(n, pa.binary() if n == "elements" else part.schema.field(0).type if n == "id" else pa.int64()) for n in schema.names]))
 
-    tiles = in_tiles(rows.select("id", "text", "wanted").mapInArrow(fetch, schema)).groupBy("cluster", "tile")
-    return tiles.applyInPandas(resembling_earlier, "node long").distinct()
+    # Most clusters are a few lines, so many of them share a task's call; each of the larger ones has its own tiles.
+    calls = 1 + (members.agg(F.sum("size")).first()[0] or 0) // CALL_ELEMENTS
+    small = F.col("parts") == 1
+    call = F.when(small, F.pmod(F.xxhash64("cluster"), F.lit(calls))).otherwise(F.col("cluster"))
+    tiles = in_tiles(rows.select("id", "text", "wanted").mapInArrow(fetch, schema))
+    tiles = tiles.select("id", "line", "node", "elements", call.alias("call"), F.when(~small, F.col("tile")).alias("tile"))
+    return tiles.groupBy("call", "tile").applyInPandas(resembling_earlier, "node long").distinct()
 
 
 def resembling_earlier(rows: pd.DataFrame) -> pd.DataFrame:
