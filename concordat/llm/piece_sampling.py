@@ -58,11 +58,11 @@ class PieceSampler:
         ends: list = [([], []) for _ in range(n + 1)]
         for start in range(n):
             here = reach[start]
-            if here < 1e-200:  # only ratios among the next ends count
+            if not 1e-200 < here < 1e200:  # only ratios among the next ends count
                 for i in range(start, min(n, start + self.longest) + 1):
-                    reach[i] *= 1e200
-                    ends[i] = [x * 1e200 for x in ends[i][0]], ends[i][1]
-                here = reach[start]
+                    reach[i] /= here
+                    ends[i] = [x / here for x in ends[i][0]], ends[i][1]
+                here = 1.0
             for end in range(start + 1, n + 1):
                 text = unit[start:end]
                 if text not in beginnings:

@@ -2,6 +2,7 @@
 
 import os
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -14,7 +15,7 @@ from concordat.llm.contamination import benchmark_windows, is_contaminated, mark
 from concordat.llm.languages import learn_languages, predict_language
 from concordat.llm.line_dedup import drop_repeated_lines
 from concordat.llm.main_text import extract_main_text
-from concordat.llm.piece_sampling import decode_pieces, encode_pieces
+from concordat.llm.piece_sampling import PieceSampler, decode_pieces, encode_pieces
 from concordat.llm.similar_documents import group_similar
 from concordat.llm.token_counts import count_tokens
 from concordat.llm.toxicity import learn_toxicity, score_toxicity
@@ -53,6 +54,33 @@ def test_sampled_pieces_restore_texts_and_repeat(docs):
     assert by_id(encoded, "pieces")[8] != by_id(encoded, "pieces")[9]  # equal texts, other keys
 
 
+def test_draws_follow_the_weights_of_all_segmentations():
+    sampler = PieceSampler(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), 0.2)
+
+    def ways(text):
+        if not text:
+            return {(): 1.0}
+        found = {}
+        for end in range(1, len(text) + 1):
+            if text[:end] in sampler.pieces:
+                number, weight = sampler.pieces[text[:end]]
+                found |= {(number, *rest): weight * w for rest, w in ways(text[end:]).items()}
+        return found
+
+    for text in ("at it", "the rain"):  # of a short and of a longer unit
+        every = ways(" " + text.split()[0])
+        weights = {a + b: v * w for a, v in every.items() for b, w in ways(" " + text.split()[1]).items()}
+        drawn = Counter(tuple(sampler.encode(text, seed)) for seed in range(4000))
+        assert set(drawn) <= set(weights)
+        assert all(abs(drawn[way] / 4000 - w / sum(weights.values())) < 0.04 for way, w in weights.items())
+    # The middle and the end of a long run are cut like its beginning.
+    for run in (" " * 6000, "-" * 6000):
+        pieces = sampler.encode(run, 1)
+        third = len(pieces) // 3
+        lengths = [sum(len(sampler.texts[p]) for p in pieces[i : i + third]) / third for i in (0, third, 2 * third)]
+        assert max(lengths) < 1.25 * min(lengths) and sampler.decode(pieces) == run
+
+
 def test_similar_documents_equal_brute_force(docs):
     sets = {}
     for i, t in enumerate(ODD):
