@@ -51,8 +51,8 @@ RULES = {
     10: r"(?U)^\(([0-9]{3,4})\s?\?\) ([0-9]{3,4})",
     11: r"^zwischen ([0-9]{3,4}) und ([0-9]{3,4})",
     12: r"^([0-9]{3,4})/([0-9]{3,4})",
-    13: (r"^(wohl )?((kurz )?(" + "|".join(ANTE_WORDS + POST_WORDS) + r") )?((" + CIRCA_WORDS
-         + r") )?([0-9]{3,4})(\?)?"),
+    # wohl, kurz, a circa word, the year, a question mark
+    13: rf"^(wohl )?(?:(kurz )?(?:{'|'.join(ANTE_WORDS + POST_WORDS)}) )?((?:{CIRCA_WORDS}) )?([0-9]{{3,4}})(\?)?",
 }
 
 # Year offsets of the quarter words (rule 3) and of the thirds (rule 6).
@@ -126,7 +126,7 @@ def _year(t: Column, rule: Column) -> Column:
         .when(rule == 10, c(10, 2))
         .when(rule == 11, c(11, 1))
         .when(rule == 12, c(12, 1))
-        .when(rule == 13, c(13, 7))
+        .when(rule == 13, c(13, 4))
     )
 
 
@@ -189,11 +189,11 @@ def _parsed(t: Column, rule: Column, year: Column, ante: Column, post: Column) -
     # Rule 13's coded qualifiers in their fixed order: likely, circa, shortly before/after.
     rule13_coded = F.concat(
         when_one(_group(t, 13, 1) != "", F.lit(Q_LIKELY)),
-        when_one(_group(t, 13, 5) != "", F.lit(Q_CIRCA)),
-        when_one(_group(t, 13, 3) != "", F.when(ante, F.lit(Q_SHORTLY_BEFORE)).otherwise(F.lit(Q_SHORTLY_AFTER))),
+        when_one(_group(t, 13, 3) != "", F.lit(Q_CIRCA)),
+        when_one(_group(t, 13, 2) != "", F.when(ante, F.lit(Q_SHORTLY_BEFORE)).otherwise(F.lit(Q_SHORTLY_AFTER))),
     )
     consecutive = _num(t, 12, 2) - _num(t, 12, 1) == 1
-    question = _group(t, 13, 8) != ""
+    question = _group(t, 13, 5) != ""
     # Text qualifier (the quoted input) or coded qualifiers; never both.
     text_qualifier = (
         F.when(rule.isin(1, 7), F.lit(None))

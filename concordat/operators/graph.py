@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from concordat import profile
 from concordat.functions.text import item_number
-from concordat.operators.shape import bounded_broadcast, with_group_size
+from concordat.operators.shape import bounded_broadcast, measured, with_group_size
 
 
 def instances_of(triples: DataFrame, cls: str) -> DataFrame:
@@ -53,7 +53,7 @@ def class_members(triples: DataFrame, root: str) -> DataFrame:
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
     seen = spark.createDataFrame([(root, 0)], "cls string, hops int")
-    frontier = seen
+    frontier, kept = seen, [edges]
     level = 0
     while True:
         level += 1
@@ -67,6 +67,7 @@ def class_members(triples: DataFrame, root: str) -> DataFrame:
         # Every few levels the lineage is cut by a reliable checkpoint; in between the level is
         # only persisted. One job per level either way.
         found = found.checkpoint(eager=True) if level % 4 == 0 else found.persist(StorageLevel.MEMORY_AND_DISK)
+        kept.append(found)
         if found.isEmpty():
             break
         seen = seen.unionByName(found)
@@ -75,7 +76,10 @@ def class_members(triples: DataFrame, root: str) -> DataFrame:
         frontier = found
     # The class set is measured; when small it is broadcast, so the instance-of triples (one or more
     # per item of the graph) stream through the join without a shuffle.
-    classes = bounded_broadcast(seen)
+    seen, size = measured(seen)
+    for table in kept:
+        table.unpersist()
+    classes = bounded_broadcast(seen, rows=size)
     instances = triples.filter(F.col("predicate") == profile.P_INSTANCE_OF).select(
         F.col("subject").alias("item"), F.col("object").alias("cls")
     )

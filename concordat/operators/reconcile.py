@@ -103,28 +103,16 @@ def backfill_links(links: DataFrame, wiag: DataFrame,
 
 
 def compare_sources(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
-    """Full comparison of two tables on ``key`` with a ``side`` marker.
+    """Full comparison of two tables on ``key`` with a ``side`` marker: left_only, right_only or both.
 
-    Written as an inner join plus the two anti joins (sharing one shuffle of each side) rather than
-    a full outer join, so that the adaptive skew handling can split a key held by very many rows.
-    Null keys never match and come out as left_only / right_only rows. Columns other than the key
+    Written as a left join plus an anti join rather than a full outer join, so that the adaptive
+    skew handling can split a key held by very many rows. Null keys never match. Columns other than the key
     must not clash between the sides.
     """
-    left_cols = [c for c in left.columns if c != key]
-    right_cols = [c for c in right.columns if c != key]
-    both = left.join(right, key, "inner").withColumn("side", F.lit("both"))
-    lonly = left.join(right.select(key), key, "left_anti")
-    ronly = right.join(left.select(key), key, "left_anti")
-    for c in right_cols:
-        lonly = lonly.withColumn(c, F.lit(None).cast(right.schema[c].dataType))
-    for c in left_cols:
-        ronly = ronly.withColumn(c, F.lit(None).cast(left.schema[c].dataType))
-    cols = [key] + left_cols + right_cols + ["side"]
-    return (
-        both.select(cols)
-        .unionByName(lonly.withColumn("side", F.lit("left_only")).select(cols))
-        .unionByName(ronly.withColumn("side", F.lit("right_only")).select(cols))
-    )
+    side = F.when(F.col("__found"), "both").otherwise("left_only")
+    joined = left.join(right.withColumn("__found", F.lit(True)), key, "left").withColumn("side", side).drop("__found")
+    rest = right.join(left.select(key), key, "left_anti").withColumn("side", F.lit("right_only"))
+    return joined.unionByName(rest, allowMissingColumns=True)
 
 
 def triage_links(compared: DataFrame, url_base: str = profile.GRAPH_ITEM_URL) -> DataFrame:

@@ -10,9 +10,10 @@ Some classes label English items by a fixed prefix and a copy of the German labe
 half of the class's pairs, and it is applied to new items of that class.
 
 Translation: a class with a copy prefix uses it; otherwise a label found whole in the table is
-translated whole, and else each word is looked up as a one-word head and words without an entry
-are copied. Everything is joins and
-aggregations; the table is a DataFrame and is broadcast only after measuring it.
+translated whole, and else each word is looked up as a one-word head. Names are copied: words that
+stand unchanged at the end of both labels of some item. A label with any other word stays
+untranslated (null) rather than keep German text. Everything is joins and
+aggregations; the tables are broadcast only after measuring them.
 """
 
 from __future__ import annotations
@@ -53,47 +54,46 @@ def learn_copy_prefixes(pairs: DataFrame, min_share: float = 0.5) -> DataFrame:
     )
 
 
+def _split_pairs(pairs: DataFrame) -> DataFrame:
+    """Label pairs as lists of words (d, e) with the number of words that end both (tail)."""
+    w = pairs.select(_words(F.col("de")).alias("d"), _words(F.col("en")).alias("e"))
+    same = F.transform(F.sequence(F.lit(1), F.least(F.size("d"), F.size("e"))), lambda i: F.element_at("d", -i) == F.element_at("e", -i))
+    differs = F.array_position(same, F.lit(False))
+    return w.withColumn("tail", F.when(differs == 0, F.size(same)).otherwise(differs - 1).cast("int"))
+
+
+def learn_names(pairs: DataFrame) -> DataFrame:
+    """Words that are the same in both languages → word. Labels that are a prefix and a copy of the German one say nothing."""
+    whole = F.col("en").endswith(F.col("de")) & (F.length("en") > F.length("de"))
+    tails = _split_pairs(pairs.filter(~whole)).filter(F.col("tail") > 0)
+    return tails.select(F.explode(F.slice("d", F.size("d") - F.col("tail") + 1, F.col("tail"))).alias("word")).distinct()
+
+
 def learn_phrases(pairs: DataFrame) -> DataFrame:
     """Label pairs (de, en) → phrase table (de_head, en_head, n)."""
-    w = pairs.select(_words(F.col("de")).alias("d"), _words(F.col("en")).alias("e"))
-    # Length of the common tail: compare words from the end while they are equal.
-    tail = F.aggregate(
-        F.sequence(F.lit(1), F.least(F.size("d"), F.size("e"))),
-        F.struct(F.lit(0).alias("n"), F.lit(True).alias("same")),
-        lambda acc, i: F.when(
-            acc["same"] & (F.element_at("d", -i) == F.element_at("e", -i)),
-            F.struct((acc["n"] + 1).alias("n"), F.lit(True).alias("same")),
-        ).otherwise(F.struct(acc["n"].alias("n"), F.lit(False).alias("same"))),
-    )["n"]
+    w, tail = _split_pairs(pairs), F.col("tail")
     heads = w.select(
         F.array_join(F.slice("d", 1, F.size("d") - tail), " ").alias("de_head"),
         F.array_join(F.slice("e", 1, F.size("e") - tail), " ").alias("en_head"),
     ).filter((F.col("de_head") != "") & (F.col("en_head") != ""))
     counted = heads.groupBy("de_head", "en_head").agg(F.count(F.lit(1)).alias("n"))
     # The most frequent English head; among equally frequent ones the lowest text.
-    top = counted.groupBy("de_head").agg(F.max("n").alias("top"))
-    ranked = counted.join(top, "de_head").filter(F.col("n") == F.col("top"))
-    return ranked.groupBy("de_head").agg(F.min("en_head").alias("en_head"), F.max("n").alias("n"))
-
-
-def translate(labels: DataFrame, phrases: DataFrame, col: str = "lde", out: str = "len",
-              prefixes: DataFrame | None = None) -> DataFrame:
-    """Labels → the same rows with ``out``: the class's copy prefix (when ``labels`` has ``cls`` and
-    ``prefixes`` is given), else the whole-label entry, else word by word (unknown words copied)."""
-    if prefixes is not None and "cls" in labels.columns:
-        by_class = translate(labels, phrases, col, "__phrase")
-        return by_class.join(bounded_broadcast(prefixes), "cls", "left").withColumn(
-            out, F.coalesce(F.concat(F.col("prefix"), F.col(col)), F.col("__phrase"))).drop("prefix", "__phrase")
-    table = bounded_broadcast(phrases.select("de_head", "en_head"))
-    whole = labels.join(table.withColumnRenamed("de_head", col), col, "left").withColumnRenamed("en_head", "__whole")
-    distinct = whole.filter(F.col("__whole").isNull()).select(col).distinct()
-    words = distinct.select(col, F.posexplode(_words(F.col(col))).alias("pos", "w"))
-    looked = words.join(table, words["w"] == table["de_head"], "left").select(
-        col, "pos", F.coalesce(F.col("en_head"), F.col("w")).alias("t"))
-    by_word = looked.groupBy(col).agg(
-        F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("pos", "t"))), lambda x: x["t"]), " ").alias("__words"))
-    return whole.join(by_word, col, "left").withColumn(out, F.coalesce(F.col("__whole"), F.col("__words"))).drop(
-        "__whole", "__words")
+    best = F.min(F.struct((-F.col("n")).alias("rank"), "en_head", "n"))
+    return counted.groupBy("de_head").agg(best.alias("best")).select("de_head", "best.en_head", "best.n")
+
+
+def translate(labels: DataFrame, phrases: DataFrame, names: DataFrame, prefixes: DataFrame) -> DataFrame:
+    """Labels (``lde``, ``cls``) → the same rows with ``len``: the class's copy prefix and the label, else the label's own entry,
+    else word by word; null if a word has no entry and is no name."""
+    entries = phrases.select(F.col("de_head").alias("word"), F.col("en_head").alias("english"))
+    known = entries.unionByName(names.join(entries, "word", "left_anti").select("word", F.col("word").alias("english")))
+    words = labels.select("lde").distinct().select("lde", F.posexplode(_words(F.col("lde"))).alias("pos", "word"))
+    looked = words.join(bounded_broadcast(known), "word", "left").groupBy("lde").agg(
+        F.array_sort(F.collect_list(F.struct("pos", "english"))).alias("found"), F.count_if(F.col("english").isNull()).alias("unknown"))
+    by_word = looked.select("lde", F.when(F.col("unknown") == 0, F.array_join("found.english", " ")).alias("by_word"))
+    whole = entries.select(F.col("word").alias("lde"), F.col("english").alias("whole"))
+    joined = labels.join(by_word, "lde", "left").join(bounded_broadcast(whole), "lde", "left").join(bounded_broadcast(prefixes), "cls", "left")
+    return joined.select(*labels.columns, F.coalesce(F.concat("prefix", "lde"), "whole", "by_word").alias("len"))
 
 
 def held_out_accuracy(pairs: DataFrame, test_share: float = 0.2, seed: str = "split") -> DataFrame:
@@ -106,7 +106,7 @@ def held_out_accuracy(pairs: DataFrame, test_share: float = 0.2, seed: str = "sp
     bucket = (F.abs(F.xxhash64(F.lit(seed), F.col("de"))) % 1000) < int(test_share * 1000)
     test = informative.filter(bucket)
     train = informative.filter(~bucket)
-    guessed = translate(test.withColumnRenamed("de", "lde"), learn_phrases(train), prefixes=learn_copy_prefixes(train))
+    guessed = translate(test.withColumnRenamed("de", "lde"), learn_phrases(train), learn_names(train), learn_copy_prefixes(train))
     return guessed.agg(
         F.count(F.lit(1)).alias("n"),
         F.sum((F.col("len") == F.col("en")).cast("long")).alias("model_correct"),

@@ -69,7 +69,7 @@ _SQL_RULES = [
     r"^\(([0-9]{3,4})\s?\?\) ([0-9]{3,4})",
     r"^zwischen ([0-9]{3,4}) und ([0-9]{3,4})",
     r"^([0-9]{3,4})/([0-9]{3,4})",
-    r"^(wohl )?((kurz )?(bis|vor|spätestens|nach|frühestens|ab|zwischen) )?((etwa|ca\.|um) )?([0-9]{3,4})(\?)?",
+    r"^(wohl )?(?:(kurz )?(?:bis|vor|spätestens|nach|frühestens|ab|zwischen) )?((?:etwa|ca\.|um) )?([0-9]{3,4})(\?)?",
 ]
 
 
@@ -108,7 +108,7 @@ y AS (
     WHEN 10 THEN {_g(10, 2)}
     WHEN 11 THEN {_g(11, 1)}
     WHEN 12 THEN {_g(12, 1)}
-    WHEN 13 THEN {_g(13, 7)}
+    WHEN 13 THEN {_g(13, 4)}
   END AS year,
   CASE WHEN rule IN (7, 9) THEN 8 WHEN rule >= 10 THEN 9 ELSE 7 END AS precision
   FROM r
@@ -135,10 +135,10 @@ SELECT text,
   CASE WHEN NOT valid THEN NULL
        WHEN rule IN (1, 7) THEN []
        WHEN rule = 12 THEN CASE WHEN {_g(12, 2)} - {_g(12, 1)} = 1 THEN ['Q912616'] ELSE ['"' || text || '"'] END
-       WHEN rule = 13 THEN CASE WHEN {_s(13, 8)} <> '' THEN ['"' || text || '"']
+       WHEN rule = 13 THEN CASE WHEN {_s(13, 5)} <> '' THEN ['"' || text || '"']
             ELSE list_filter([CASE WHEN {_s(13, 1)} <> '' THEN 'Q23356' END,
-                              CASE WHEN {_s(13, 5)} <> '' THEN 'Q10' END,
-                              CASE WHEN {_s(13, 3)} <> '' THEN CASE WHEN ante THEN 'Q255211' ELSE 'Q266009' END END],
+                              CASE WHEN {_s(13, 3)} <> '' THEN 'Q10' END,
+                              CASE WHEN {_s(13, 2)} <> '' THEN CASE WHEN ante THEN 'Q255211' ELSE 'Q266009' END END],
                              lambda x: x IS NOT NULL) END
        ELSE ['"' || text || '"'] END AS qualifiers
 FROM ({DATE_TEXT_PARSE_SQL})

@@ -258,7 +258,7 @@ def institution_role_label_match(spark: SparkSession, data_dir: str) -> DataFram
     cat = Catalogues(s)
     offices = s.wiag_offices.select("id", "name", "institution")
     label = label_candidates(offices.select("name", "institution").distinct(), cat)
-    return offices.join(label, ["name", "institution"]).select("id", "search_label", "candidate").distinct()
+    return offices.join(bounded_broadcast(label), ["name", "institution"]).select("id", "search_label", "candidate").distinct()
 
 
 def institution_role_pattern_match(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -267,7 +267,7 @@ def institution_role_pattern_match(spark: SparkSession, data_dir: str) -> DataFr
     cat = Catalogues(s)
     offices = s.wiag_offices.filter(F.col("institution").isNull()).select("id", "name", "diocese")
     pattern = pattern_candidates(offices.select("name", "diocese").distinct(), cat)
-    return offices.join(pattern, ["name", "diocese"]).select("id", "role", "place", "candidate").distinct()
+    return offices.join(bounded_broadcast(pattern), ["name", "diocese"]).select("id", "role", "place", "candidate").distinct()
 
 
 def resolve_institution_roles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -374,15 +374,15 @@ def translations(s: Snapshot, cat: Catalogues) -> DataFrame:
 
 def machine_translate_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pending labels (no German–English pair in the graph) translated by a phrase table learned
-    from the graph's label pairs → context, lde, len."""
+    from the graph's label pairs → context, lde, len (null if a word of the label is unknown)."""
     s = Snapshot(spark, data_dir)
     pending = translations(s, Catalogues(s)).filter(F.col("pending")).select(
         "context", "lde",
         F.when(F.col("context") == "role", F.lit(profile.Q_ROLE)).otherwise(F.lit(profile.Q_INSTITUTION_ROLE)).alias("cls"))
     pairs = translation.label_pairs(s.fg_triples)
     phrases = translation.learn_phrases(pairs)
-    prefixes = translation.learn_copy_prefixes(pairs)
-    return translation.translate(pending, phrases, prefixes=prefixes).select("context", "lde", "len")
+    found = translation.translate(pending, phrases, translation.learn_names(pairs), translation.learn_copy_prefixes(pairs))
+    return found.select("context", "lde", "len")
 
 
 def translation_held_out_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
