@@ -69,17 +69,19 @@ def _summary() -> list[Column]:
 
 
 def _mark_by_join(docs: DataFrame, windows: DataFrame, text_col: str) -> DataFrame:
-    """The same for any number of windows: word runs that may be windows are joined by their text."""
+    """The same for any number of windows: word runs are joined by their hash, then compared word for word."""
     base = docs.drop("n_words", "n_hit", "windows")
     lengths = [r["length"] for r in windows.select("length").distinct().collect()]  # at most one for each window length
-    texts = base.select(F.col(text_col).alias("__text")).distinct().withColumn("__words", words_of(F.col("__text")))
-    runs = F.concat(*[F.expr(f"if(size(__words) >= {n}, transform(sequence(1, size(__words) - {n - 1}), i -> struct(i as start, {n} as length)), array())") for n in lengths])
-    placed = texts.select(F.xxhash64("__text").alias("__key"), "__words", F.explode(runs).alias("hit"))
-    placed = placed.select("__key", "hit", F.array_join(F.slice("__words", F.col("hit.start"), F.col("hit.length")), " ").alias("words"))
-    hits = placed.join(windows.select("words"), "words", "left_semi").groupBy("__key").agg(F.collect_list("hit").alias("__hits"))
+    hashes = base.select(F.xxhash64(text_col).alias("__key"), F.transform(words_of(F.col(text_col)), lambda w: F.xxhash64(w)).alias("__hashes"))
+    run = "struct(i as start, {n} as length, xxhash64(slice(__hashes, i, {n})) as hash)"
+    runs = [F.expr(f"if(size(__hashes) >= {n}, transform(sequence(1, size(__hashes) - {n - 1}), i -> {run.format(n=n)}), array())") for n in lengths]
+    placed = hashes.select("__key", F.explode(F.concat(*runs)).alias("run")).select("__key", "run.*")
+    # Texts with the same key or hash share candidates; the comparison with each row's own words sorts them out.
+    hits = placed.join(windows.select("hash", "length", "words"), ["hash", "length"]).groupBy("__key").agg(F.collect_set(F.struct("start", "length", "words")).alias("__hits"))
     rows = base.withColumn("__words", words_of(F.col(text_col))).withColumn("__key", F.xxhash64(text_col)).join(hits, "__key", "left")
-    none = F.expr("cast(array() as array<struct<start:int,length:int>>)")
-    return rows.withColumn("__hits", F.coalesce("__hits", none)).select(*base.columns, *_summary())
+    real = F.filter("__hits", lambda h: F.array_join(F.slice("__words", h["start"], h["length"]), " ") == h["words"])
+    none = F.expr("cast(array() as array<struct<start:int,length:int,words:string>>)")
+    return rows.withColumn("__hits", F.coalesce(real, none)).select(*base.columns, *_summary())
 
 
 def is_contaminated() -> Column:

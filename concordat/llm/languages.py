@@ -15,9 +15,9 @@ from pyspark.sql.types import DoubleType, StringType, StructField
 from concordat.llm.texts import five_grams, mix, text_bytes, with_columns
 
 UNDETERMINED = "und"
-# Texts per language from which the filters are filled; the model's size is bounded by this.
+# Distinct texts per language from which the filters are filled.
 TEXTS_PER_LANGUAGE = 400
-GRAMS_PER_LANGUAGE = 50_000
+# Each filter has 2 ** SLOT_BITS slots, whatever it is filled with.
 SLOT_BITS = 21
 A_LETTER = re.compile(r"[^\W\d_]")
 
@@ -29,24 +29,19 @@ class LanguageFilters:
     that may contain it. Every further 64 languages have slots of their own. ``errors`` is each filter's measured share of wrongly contained grams.
     """
 
-    def __init__(self, languages: list[str], grams: list[np.ndarray]):
+    def __init__(self, languages: list[str], filled: pd.DataFrame):
+        """``filled``: for each slot in use its ``part`` (which 64 languages), ``slot`` and ``mask``."""
         self.languages = languages
         kind = next(t for t in (np.uint8, np.uint16, np.uint32, np.uint64) if min(len(languages), 64) <= np.iinfo(t).bits)
         self.slots = [np.zeros(1 << SLOT_BITS, dtype=kind) for _ in range(0, len(languages), 64)]
-        for i, own in enumerate(grams):
-            for slot in self._slots(own):
-                np.bitwise_or.at(self.slots[i // 64], slot, kind(1 << i % 64))
+        for part, rows in filled.groupby("part"):
+            self.slots[part][rows["slot"].to_numpy()] = rows["mask"].to_numpy().astype(np.int64).view(np.uint64).astype(kind)
         self.errors = np.array([np.mean(self.slots[i // 64] >> kind(i % 64) & kind(1)) ** 2 for i in range(len(languages))])
 
-    @staticmethod
-    def _slots(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        h = mix(grams)
-        return (h >> np.uint64(64 - SLOT_BITS)).astype(np.int64), (h & np.uint64((1 << SLOT_BITS) - 1)).astype(np.int64)
-
     def shares(self, texts: pa.Array) -> np.ndarray:
         """For each text and language, the share of the text's five-grams that the language contains."""
         grams, owner = five_grams(*text_bytes(texts))
-        first, second = self._slots(grams)
+        first, second = slots_of(grams)
         masks = [slots[first] & slots[second] for slots in self.slots]
         kind = self.slots[0].dtype.type
         n = np.maximum(np.bincount(owner, minlength=len(texts)), 1)
@@ -56,33 +51,49 @@ class LanguageFilters:
         return np.clip((found / n[:, None] - self.errors) / (1 - self.errors), 0, 1)
 
 
+def slots_of(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The two slots of each five-gram."""
+    h = mix(grams)
+    return (h >> np.uint64(64 - SLOT_BITS)).astype(np.int64), (h & np.uint64((1 << SLOT_BITS) - 1)).astype(np.int64)
+
+
 def learn_languages(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", per_language: int = TEXTS_PER_LANGUAGE) -> LanguageFilters | None:
     """Fill the filters from labelled texts; None if no row has both a language and a text.
 
-    At most ``per_language`` texts of each language are used, picked by hash. A five-gram belongs to every
-    language in which it is at least a quarter as frequent as in the language that has it most.
+    At most ``per_language`` distinct texts of each language are used, those with the smallest hashes;
+    copies of a text count once. A five-gram belongs to every language in which it is at least a
+    quarter as frequent as in the language that has it most.
     """
-    rows = docs.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text")).where("lang IS NOT NULL AND text <> ''")
+    rows = docs.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text"), F.xxhash64(text_col).alias("key")).where("lang IS NOT NULL AND text <> ''")
     sizes = {r["lang"]: r["n"] for r in rows.groupBy("lang").agg(F.count(F.lit(1)).alias("n")).orderBy(F.desc("n"), "lang").collect()}
     if not sizes:
         return None
-    share = F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, per_language / n)])
-    picked = rows.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < share[F.col("lang")] * (1 << 20))
+    languages = list(sizes)
+    order = Window.partitionBy("lang").orderBy("key")
+    picked = rows.select("lang", "key").distinct().withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= per_language)
+    # At most per_language pairs of a name and a number for each language, so the texts need no shuffle before they are picked.
+    texts = rows.join(F.broadcast(picked.drop("rank")), ["lang", "key"]).groupBy("lang", "key").agg(F.first("text").alias("text"))
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for lang, texts in batch.groupby("lang")["text"]:
-                grams, n = np.unique(five_grams(*text_bytes(pa.array(texts, pa.string())))[0], return_counts=True)
+            for lang, own in batch.groupby("lang")["text"]:
+                grams, n = np.unique(five_grams(*text_bytes(pa.array(own, pa.string())))[0], return_counts=True)
                 yield pd.DataFrame({"lang": lang, "gram": grams.astype(np.int64), "n": n})
 
-    grams = picked.mapInPandas(count, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
-    order = Window.partitionBy("lang").orderBy(F.desc("n"), "gram")
-    # At most GRAMS_PER_LANGUAGE rows of each language come to the driver.
-    top = grams.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= GRAMS_PER_LANGUAGE).toPandas()
-    top["rate"] = top["n"] / top.groupby("lang")["n"].transform("sum")
-    top = top[top["rate"] * 4 >= top.groupby("gram")["rate"].transform("max")]
-    languages = list(sizes)
-    return LanguageFilters(languages, [top.loc[top["lang"] == x, "gram"].to_numpy().astype(np.uint64) for x in languages])
+    def fill(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        number = {lang: i for i, lang in enumerate(languages)}
+        for batch in batches:
+            i = batch["lang"].map(number).to_numpy(np.int64)
+            masks = (np.uint64(1) << (i % 64).astype(np.uint64)).view(np.int64)
+            for slot in slots_of(batch["gram"].to_numpy().astype(np.uint64)):
+                yield pd.DataFrame({"part": i // 64, "slot": slot, "mask": masks})
+
+    grams = texts.select("lang", "text").mapInPandas(count, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n")).checkpoint()
+    rated = grams.join(F.broadcast(grams.groupBy("lang").agg(F.sum("n").alias("all"))), "lang").withColumn("rate", F.col("n") / F.col("all"))
+    kept = rated.withColumn("most", F.max("rate").over(Window.partitionBy("gram"))).where(F.col("rate") * 4 >= F.col("most"))
+    # The filters have a fixed size, so what comes to the driver has one too, however many five-grams there are.
+    filled = kept.select("lang", "gram").mapInPandas(fill, "part long, slot long, mask long").groupBy("part", "slot").agg(F.bit_or("mask").alias("mask"))
+    return LanguageFilters(languages, filled.toPandas())
 
 
 def predict_language(docs: DataFrame, filters: LanguageFilters | None, text_col: str = "text") -> DataFrame:

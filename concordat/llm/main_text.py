@@ -51,7 +51,8 @@ class Token:
 
 def tokens(page: str) -> Iterator[Token]:
     """Tags and texts of a page in order; markup that isn't shown as text is left out."""
-    at, article, around = 0, 0, ["body"]
+    at, article = 0, 0
+    around, unclosed = ["body"], Counter(["body"])  # the blocks around, and how many have each name
     inside, depth = "", 0  # the outermost element of furniture or hidden content around, and its open namesakes
     while at < len(page):
         tag = TAG.search(page, at)
@@ -77,10 +78,18 @@ def tokens(page: str) -> Iterator[Token]:
         elif not closes and name not in VOID and (name in HIDDEN or name in FURNITURE or _named_furniture(name, tag[3], article)):
             inside, depth = name, 1
         if name in BLOCKS and name != "br":
-            if closes:
-                around = around[: len(around) - 1 - around[::-1].index(name)] or ["body"] if name in around else around
-            elif name != "hr":
-                around = [*(around[:-1] if around[-1] == "p" else around), name][-64:]
+            while closes and unclosed[name]:
+                unclosed[last := around.pop()] -= 1
+                if last == name:
+                    break
+            if not closes and name != "hr":
+                if around and around[-1] == "p":
+                    unclosed[around.pop()] -= 1
+                around.append(name)
+                unclosed[name] += 1
+            if not around:
+                around.append("body")
+                unclosed["body"] += 1
         yield Token("", name, bool(inside), article > 0)
 
 

@@ -16,7 +16,6 @@ from concordat.llm.texts import five_grams, text_bytes, with_columns
 
 # Labelled texts of each label that the model is learned from; its size is bounded by this.
 EXAMPLES_PER_LABEL = 3000
-TERMS = 1024
 NEIGHBOURS = 15
 BLOCK = 64
 REJECT_AT = 0.7
@@ -29,24 +28,30 @@ class NearestExamples:
 
     Examples are cut into blocks of 64. The largest weight of each term in a block gives an upper
     bound of the cosine of all its examples, so blocks are read from the highest bound down until
-    no bound reaches the k-th best cosine found. The neighbours are exact.
+    no bound reaches the k-th best cosine found. The neighbours are exact. A term takes space only in
+    blocks that hold it.
     """
 
     def __init__(self, terms: np.ndarray, idf: np.ndarray, counts: np.ndarray, labels: np.ndarray, ids: np.ndarray, base_rate: float):
         self.terms, self.idf, self.base_rate = terms, idf, base_rate
-        weights = np.log1p(counts) * idf
+        weights = np.log1p(counts) * idf.astype(np.float32)
         norms = np.linalg.norm(weights, axis=1)
         # One more term that all texts share: texts with little evidence are then near those with none.
         self.common = float(np.median(norms[norms > 0]) / 4) if norms.any() else 1.0
         bare = np.flatnonzero((norms == 0) & (labels == (base_rate > 0.5)))[:NEIGHBOURS]  # alike, so a few stand for all
         keep = np.sort(np.concatenate([np.flatnonzero(norms), bare]))
-        weights = np.column_stack([weights[keep], np.full(len(keep), self.common)])
+        weights = np.column_stack([weights[keep], np.full(len(keep), self.common, np.float32)])
         labels, ids, norms = labels[keep], ids[keep], np.linalg.norm(weights, axis=1)
         order = np.lexsort((ids, weights.argmax(axis=1)))  # alike examples share blocks, which tightens bounds
         self.labels, self.ids = labels[order], ids[order]
-        self.postings = np.ascontiguousarray((weights[order] / norms[order, None]).T.astype(np.float32))
-        starts = np.arange(0, len(order), BLOCK)
-        self.highest = np.maximum.reduceat(self.postings, starts, axis=1) if len(order) else self.postings
+        blocks = [np.ascontiguousarray((weights[at] / norms[at, None]).T, np.float32) for at in np.split(order, range(BLOCK, len(order), BLOCK))]
+        self.highest = np.stack([b.max(axis=1, initial=0) for b in blocks], axis=1)
+        # The weights of a term in a block are one row; row 0 stands for all blocks without the term.
+        held = self.highest.T > 0
+        self.row_of = np.where(held, held.cumsum().reshape(held.shape), 0).T.astype(np.int32)
+        self.rows = np.zeros((held.sum() + 1, BLOCK), np.float32)
+        for i, block in enumerate(blocks):
+            self.rows[self.row_of[held[i], i], : block.shape[1]] = block[held[i]]
         self.slots = np.zeros(1 << 20, dtype=bool)
         self.slots[_slot(terms)] = True
 
@@ -57,9 +62,8 @@ class NearestExamples:
         for block in np.argsort(-bounds, kind="stable"):
             if bounds[block] <= 0 or len(found) == k and bounds[block] < cosines[-1] - 1e-6:
                 break
-            at = slice(block * BLOCK, (block + 1) * BLOCK)
-            new = weights @ self.postings[terms, at]
-            found = np.concatenate([found, np.arange(at.start, at.start + len(new))])
+            new = weights @ self.rows[self.row_of[terms, block]]
+            found = np.concatenate([found, np.arange(block * BLOCK, block * BLOCK + BLOCK)])
             cosines = np.concatenate([cosines, new])
             best = np.lexsort((found, -cosines))[:k]
             found, cosines = found[best], cosines[best]
@@ -114,8 +118,8 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
     """Index labelled texts; None if there are no two different labels to learn from.
 
     ``labels`` has ``id_col`` and ``label_col`` (0 or 1; null: not labelled). At most ``per_label``
-    texts of each label are learned from, those whose ids have the smallest hashes. Terms are byte
-    five-grams of words: up to 1,024 of those that are in toxic texts more often than chance explains.
+    texts of each label are learned from, those whose ids have the smallest hashes. Terms are all byte
+    five-grams of words that are in toxic texts more often than chance explains.
     """
     known = labels.where(F.col(label_col).isin(0, 1)).select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label"))
     picked = [known.where(F.col("label") == y).orderBy(F.xxhash64("id"), "id").limit(per_label) for y in (0, 1)]
@@ -149,9 +153,7 @@ def index_examples(examples: pd.DataFrame) -> NearestExamples | None:
             in_clean += np.isin(terms, g, assume_unique=True)
     gain = _surprise(in_toxic, in_toxic + in_clean, n_toxic / n_all)
     marks = np.flatnonzero((gain > LEAST_SURPRISE) & (in_toxic * (n_all - n_toxic) > 4 * in_clean * n_toxic))
-    best = marks[np.argsort(-gain[marks], kind="stable")[:TERMS]]
-    best.sort()
-    terms, seen = terms[best], (in_toxic + in_clean)[best]
+    terms, seen = terms[marks], (in_toxic + in_clean)[marks]
     matrix = np.zeros((len(labels), len(terms)), np.float32)
     for i, (g, n) in enumerate(zip(grams, counts, strict=True)):
         _, left, right = np.intersect1d(terms, g, assume_unique=True, return_indices=True)

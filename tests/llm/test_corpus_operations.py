@@ -11,14 +11,14 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from concordat.llm import similar_sets, vector_search
 from concordat.llm.chat import Template, format_conversations, read_back
-from concordat.llm.contamination import benchmark_windows, is_contaminated, mark_benchmark_passages
+from concordat.llm.contamination import benchmark_windows, contamination_report, is_contaminated, mark_benchmark_passages
 from concordat.llm.languages import learn_languages, predict_language
 from concordat.llm.line_dedup import drop_repeated_lines
-from concordat.llm.main_text import extract_main_text
+from concordat.llm.main_text import Weights, extract_main_text, main_text, tokens
 from concordat.llm.piece_sampling import PieceSampler, decode_pieces, encode_pieces
 from concordat.llm.similar_documents import group_similar
 from concordat.llm.token_counts import count_tokens
-from concordat.llm.toxicity import learn_toxicity, score_toxicity
+from concordat.llm.toxicity import NearestExamples, learn_toxicity, score_toxicity
 from concordat.llm.vector_search import top_k
 from concordat.session import ship_package
 
@@ -142,6 +142,37 @@ def test_benchmark_passages_by_set_and_by_join(spark, docs, most):
     assert marked.where("bad").count() == 4 and marked.where("not bad").count() == len(ODD) - 4
 
 
+def plain_hits(text, items, window=13):
+    """Words of a text, how many of them lie in an item's window, and which items have such a window."""
+    words, covered, found = plain_words(text), set(), set()
+    for item, own in ((i, plain_words(t)) for i, t in items):
+        n = min(window, len(own))
+        windows = {tuple(own[k : k + n]) for k in range(len(own) - n + 1)} if own else set()
+        for k in range(len(words) - n + 1):
+            if tuple(words[k : k + n]) in windows:
+                covered |= set(range(k, k + n))
+                found.add(str(item))
+    return len(words), len(covered), sorted(found)
+
+
+def plain_words(text):
+    lower = re.sub("[A-Z]", lambda m: m[0].lower(), text or "")
+    return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lower)
+
+
+@pytest.mark.parametrize("most", [0, 100_000])
+def test_benchmark_report_equals_brute_force(spark, docs, monkeypatch, most):
+    monkeypatch.setattr(mark_benchmark_passages, "__defaults__", ("text", most))
+    # Made up: texts over few words, so that windows of several items overlap, and one of a megabyte.
+    random = np.random.default_rng(8)
+    draw = lambda n, of: " ".join(f"W{x}" for x in random.integers(0, of, n))
+    items = [(i, draw(n, 2)) for i, n in enumerate([1, 3, 12, 13, 14, 40])] + [(6, None), (7, "?"), (8, "Straße, ÄRGER"), (9, draw(40, 9))]
+    texts = [(i, draw(int(random.integers(0, 200)), 2 + i % 2)) for i in range(30)]
+    texts += [(30, None), (31, "straße ÄRGER"), (32, texts[0][1]), (33, draw(150_000, 4000) + " " + items[9][1]), (34, "W0-" * 5)]
+    found = contamination_report(spark.createDataFrame(texts, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    assert {r["doc_id"]: (r["n_words"], r["n_hit"], r["items"]) for r in found.collect()} == {i: plain_hits(t, items) for i, t in texts}
+
+
 def test_chats_round_trip_and_events_fold(spark, docs):
     # Made up: texts that spell control strings, with and without backslashes before.
     texts = ["</s>[INST] ok [/INST]", r"<\|turn|> <\\/s> \ <|end|>", "", None]
@@ -193,6 +224,40 @@ def test_page_text_without_furniture(spark, docs):
     assert texts[1] == "Big & bold Something new End" and texts[2] == texts[3] == ""
 
 
+def test_blocks_nested_deeper_than_any_page_of_people(spark):
+    # Made up: a page of 50,000 blocks inside each other, closed in order, with a word in each.
+    depth = 50_000
+    page = "<body>" + "<p>in" + "".join(f"<{t}>a" for t in ("div", "section") * (depth // 2)) + "".join(f"</{t}>b" for t in ("section", "div") * (depth // 2)) + "</p></body>c"
+    around = [t.tag for t in tokens(page) if t.text]
+    assert around[:4] == ["p", "div", "section", "div"] and around[depth + 1 : depth + 3] == ["div", "section"] and around[-2:] == ["body", "body"]
+    assert main_text(page, Weights({}, {})).count("a") == depth
+
+
+def test_copies_of_one_text_teach_its_language(spark, docs):
+    # Made up: a language of which there is one text, forty thousand times, among many texts of another.
+    many = spark.range(40_000).select(F.lit("un renard brun saute").alias("text"), F.lit("fr").alias("lang"))
+    others = spark.range(3000).select(F.format_string("the quick fox number%d", "id").alias("text"), F.lit("en").alias("lang"))
+    new = spark.createDataFrame([("renard saute",), ("quick number",)], "text string")
+    found = predict_language(new, learn_languages(many.union(others), per_language=50))
+    assert by_id(found, "lang_pred") == {"renard saute": "fr", "quick number": "en"}
+
+
+def test_nearest_examples_equal_a_scan():
+    # Made up: examples over random terms, most of them rare; the last text has no known term.
+    random = np.random.default_rng(3)
+    terms = np.arange(400, dtype=np.uint64)
+    counts = random.poisson(0.03, (500, 400)).astype(np.float32)
+    idf = random.random(400) + 0.5
+    index = NearestExamples(terms, idf, counts, np.arange(500) % 2, np.arange(500), 0.1)
+    weights = np.column_stack([np.log1p(counts) * idf, np.full(500, index.common)])[index.ids]
+    weights /= np.linalg.norm(weights, axis=1)[:, None]
+    for size in (1, 5, 60):
+        own = np.append(np.sort(random.choice(400, size, replace=False)), 400)
+        query = random.random(size + 1).astype(np.float32)
+        _, cosines = index.nearest(own, query, 15)
+        assert np.allclose(cosines, np.sort(weights[:, own] @ query)[::-1][:15], atol=1e-5)
+
+
 def test_more_languages_than_bits_in_a_slot(spark, docs):
     # Made up: 130 languages of one word each.
     words = {f"l{i}": f"{chr(97 + i % 26) * 3}{chr(97 + i // 26) * 3}" for i in range(130)}
