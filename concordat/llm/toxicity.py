@@ -19,8 +19,8 @@ EXAMPLES_PER_LABEL = 3000
 NEIGHBOURS = 15
 BLOCK = 64
 REJECT_AT = 0.7
-# A term marks toxic texts if chance would give its counts less often than once in e**15 terms.
-LEAST_SURPRISE = 15.0
+# Terms mark toxic texts if chance would give any of them such counts less often than this.
+CHANCE = 0.01
 
 
 class NearestExamples:
@@ -152,7 +152,7 @@ def index_examples(examples: pd.DataFrame) -> NearestExamples | None:
         if not y:
             in_clean += np.isin(terms, g, assume_unique=True)
     gain = _surprise(in_toxic, in_toxic + in_clean, n_toxic / n_all)
-    marks = np.flatnonzero((gain > LEAST_SURPRISE) & (in_toxic * (n_all - n_toxic) > 4 * in_clean * n_toxic))
+    marks = np.flatnonzero((gain > np.log(max(len(terms), 1) / CHANCE)) & (in_toxic * (n_all - n_toxic) > 4 * in_clean * n_toxic))
     terms, seen = terms[marks], (in_toxic + in_clean)[marks]
     matrix = np.zeros((len(labels), len(terms)), np.float32)
     for i, (g, n) in enumerate(zip(grams, counts, strict=True)):
