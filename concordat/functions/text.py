@@ -41,7 +41,7 @@ def last_segment(c: Column | str) -> Column:
 
 
 def item_number(c: Column | str) -> Column:
-    """The number of a graph item ID (digits after 'Q') as a long; null when it is not one."""
+    """The number of a graph item ID (up to 18 digits after 'Q') as a long; null when it is not one."""
     return F.regexp_extract(col_(c), "^Q([0-9]{1,18})$", 1).try_cast("long")
 
 

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from concordat import profile
-from concordat.functions.text import item_number
 from concordat.operators.shape import bounded_broadcast, measured, with_group_size
 
 
@@ -172,6 +171,7 @@ def glossary(triples: DataFrame) -> DataFrame:
 
 def lowest_item_key(c):
     """Order key for choosing among graph items: the numeric part of the ID (IDs without one
-    last), then the text, so ``min`` over it picks the lowest item number."""
-    num = item_number(c)
-    return F.struct(num.isNull().alias("no_num"), num.alias("num"), c.alias("item"))
+    last), then the text, so ``min`` over it picks the lowest item number. Numbers of any length
+    compare by their count of digits, then digit by digit."""
+    digits = F.regexp_extract(c, "^Q0*([0-9]+)$", 1)
+    return F.struct((F.coalesce(digits, F.lit("")) == "").alias("no_num"), F.length(digits).alias("size"), digits.alias("num"), c.alias("item"))

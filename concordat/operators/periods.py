@@ -17,6 +17,7 @@ def with_parsed_texts(df: DataFrame, pairs: list[tuple[str, str]], limit: int =
     Date texts repeat heavily (a few forms and years), so the distinct texts are parsed, measured
     and broadcast back to the rows: the regular expressions run once per distinct text and the row
     table is not shuffled. When the distinct texts exceed ``limit`` the rows are parsed in place.
+    A null text gives a null.
     """
     texts = None
     for col, _ in pairs:
@@ -24,7 +25,7 @@ def with_parsed_texts(df: DataFrame, pairs: list[tuple[str, str]], limit: int =
         texts = t if texts is None else texts.unionByName(t)
     lookup, rows = measured(with_parsed_date(texts.distinct(), "__text", "__parsed"))
     if rows > limit:
-        return with_parsed_dates(df, pairs)
+        return with_parsed_dates(df, pairs).withColumns({name: F.when(F.col(col).isNotNull(), F.col(name)) for col, name in pairs})
     out = df
     for col, name in pairs:
         side = F.broadcast(lookup.select(F.col("__text").alias(f"{name}_text"), F.col("__parsed").alias(name)))

@@ -1,85 +1,26 @@
 """Office export rows arriving as a stream keep each person's summary and best group current.
 
-Per person the stream state holds only what the final answer needs: the two best distinct office
-texts with their best positions, and the best position overall with its group. Positions only
-improve as rows arrive, so merging a batch into that state gives the same result as ranking all
-rows at once, in any order and batch split (a text dropped from the top two can return whenever a
-better row for it arrives). The office text, rank and position are computed on the JVM; the
-per-person merge runs in ``applyInPandasWithState`` on Arrow batches.
+The stream's state is a plain aggregation: for each person and distinct office text the best position
+seen, with its role group. A position only improves as rows arrive, so the order and the batches in which
+they do make no difference, and neither do repeated rows. A person with very many offices is spread over
+all tasks by text. Ranking the texts of a person is left to the reader.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from concordat.operators.summaries import group_rank, office_text
-from concordat.session import ship_package
+from concordat.operators.summaries import office_position, office_text, top_texts
 from concordat.sources.exports import OFFICE_EXPORT_SCHEMA
 
-POSITION = ["rank", "has_key", "neg_key", "id"]
-STATE_SCHEMA = (
-    "t1 string, r1 int, h1 boolean, k1 long, i1 long, "
-    "t2 string, r2 int, h2 boolean, k2 long, i2 long, "
-    "br int, bh boolean, bk long, bi long, bg string"
-)
-OUTPUT_SCHEMA = "person_id string, summary_roles string, best_role_group_en string"
-
-
-def ranked_rows(offices: DataFrame) -> DataFrame:
-    """Office rows → person_id, text, position columns and group name (JVM expressions)."""
-    key = F.col("date_sort_key")
-    return offices.filter(F.col("person_id").isNotNull()).select(
-        "person_id",
-        office_text().alias("text"),
-        group_rank().cast("int").alias("rank"),
-        key.isNotNull().alias("has_key"),
-        F.coalesce(-key, F.lit(0)).cast("long").alias("neg_key"),
-        F.col("id").cast("long").alias("id"),
-        F.col("role_group_en").alias("group"),
-    )
-
-
-def _sort(df: pd.DataFrame) -> pd.DataFrame:
-    return df.sort_values(POSITION, kind="mergesort")
 
-
-def merge_person(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Fold one person's new rows into their state; emit the updated summary."""
-    parts = [b for b in batches]
-    rows = pd.concat(parts, ignore_index=True) if parts else pd.DataFrame(columns=["text", *POSITION, "group"])
-    texts = rows[["text", *POSITION]]
-    groups = rows[[*POSITION, "group"]]
-    if state.exists:
-        s = state.get
-        kept = [
-            {"text": s[i], "rank": s[i + 1], "has_key": s[i + 2], "neg_key": s[i + 3], "id": s[i + 4]}
-            for i in (0, 5) if s[i] is not None
-        ]
-        if kept:
-            texts = pd.concat([texts, pd.DataFrame(kept)], ignore_index=True)
-        if s[10] is not None:
-            groups = pd.concat([groups, pd.DataFrame([{"rank": s[10], "has_key": s[11], "neg_key": s[12],
-                                                       "id": s[13], "group": s[14]}])], ignore_index=True)
-    best = _sort(groups).iloc[0]
-    top = _sort(texts).drop_duplicates("text", keep="first").head(2)
-    t = list(top.itertuples(index=False))
-
-    def pos(i):
-        if i < len(t):
-            r = t[i]
-            return [r.text, int(r.rank), bool(r.has_key), int(r.neg_key), int(r.id)]
-        return [None, None, None, None, None]
-
-    state.update(tuple(pos(0) + pos(1) + [int(best["rank"]), bool(best["has_key"]), int(best["neg_key"]),
-                                          int(best["id"]), best["group"]]))
-    summary = ", ".join(r.text for r in t)
-    yield pd.DataFrame({"person_id": [key[0]], "summary_roles": [summary], "best_role_group_en": [best["group"]]})
+def best_offices(offices: DataFrame) -> DataFrame:
+    """Office rows → person_id, text, best (the position ``pos`` and group ``g`` of the first office with that text)."""
+    best = F.min(F.struct(office_position().alias("pos"), F.col("role_group_en").alias("g")))
+    named = offices.filter(F.col("person_id").isNotNull())
+    return named.groupBy("person_id", office_text().alias("text")).agg(best.alias("best"))
 
 
 def office_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
@@ -92,23 +33,22 @@ def office_stream(spark: SparkSession, path: str, files_per_batch: int | None =
 
 def start_person_summaries(stream: DataFrame, log_path: str, checkpoint: str,
                            available_now: bool = True) -> StreamingQuery:
-    """Start the stream that maintains person summaries; each batch's updates go to ``log_path``."""
-    ship_package(stream.sparkSession)
-    summaries = ranked_rows(stream).groupBy("person_id").applyInPandasWithState(
-        merge_person, OUTPUT_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
+    """Start the stream that maintains best positions; those that a batch touches go to ``log_path``.
+
+    A batch that is repeated after a failure replaces what it wrote before.
+    """
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{log_path}/batch={batch_id}")
 
-    writer = summaries.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(write_batch)
+    writer = best_offices(stream).writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(write_batch)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
 
 
 def current_summaries(spark: SparkSession, log_path: str) -> DataFrame:
-    """Each person's latest emitted summary (the one from the highest batch)."""
-    log = spark.read.parquet(log_path)
-    latest = log.groupBy("person_id").agg(
-        F.max(F.struct("batch", "summary_roles", "best_role_group_en")).alias("x"))
-    return latest.select("person_id", F.col("x.summary_roles").alias("summary_roles"),
-                         F.col("x.best_role_group_en").alias("best_role_group_en"))
+    """Each person's summary and best group after all batches written so far → person_id, summary_roles, best_role_group_en."""
+    # The best position in the log is the latest, as positions only improve.
+    texts = spark.read.parquet(log_path).groupBy("person_id", "text").agg(F.min("best").alias("best"))
+    groups = texts.groupBy("person_id").agg(F.min("best")["g"].alias("best_role_group_en"))
+    return top_texts(texts.select("person_id", "text", F.col("best.pos").alias("pos"))).join(groups, "person_id")

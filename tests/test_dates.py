@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from concordat.functions.dates import MODE_PROPERTIES, clause_text, date_clauses, qualifier_values, with_parsed_date
-from concordat.operators.periods import normalize_periods
+from concordat.operators.periods import normalize_periods, with_parsed_texts
 
 TEXT = "text"
 # (input, bound, year, precision, qualifiers, asserted in all three modes)
@@ -148,3 +148,10 @@ def test_periods_modes(spark):
     for r in df.collect():
         if r.clauses is not None:
             assert r.clause_text == "".join(f"\t{c.property}\t{c.value}" for c in r.clauses)
+
+
+def test_texts_parsed_in_place_equal_those_parsed_once(spark):
+    rows = [("um 1050", "vor 1230"), (None, "nach 1230"), ("?", "1299"), ("(996)", None), ("1205", "1205"), ("1205", "1205"), ("", "kein Jahr")]
+    df = spark.createDataFrame(rows, "b string, e string")
+    once, in_place = (with_parsed_texts(df, [("b", "pb"), ("e", "pe")], limit=n).select("b", "e", "pb", "pe") for n in (1000, 0))
+    assert in_place.count() == len(rows) and once.exceptAll(in_place).isEmpty() and in_place.exceptAll(once).isEmpty()

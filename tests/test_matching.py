@@ -1,6 +1,9 @@
 """Graph extracts and entity resolution on small made-up graphs and offices."""
 
+from pyspark.sql import functions as F
+
 from concordat.operators import graph, matching
+from concordat.operators.graph import lowest_item_key
 
 
 def srt(items):
@@ -137,3 +140,9 @@ def test_lookup_never_multiplies(spark):
     out = matching.lookup(facts, dim, "institution_id", "fg_gsn_id")
     assert out.count() == 4
     assert rows(out, "id", "fg_institution_id") == srt([(1, "I10"), (2, "I10"), (3, None), (4, None)])
+
+
+def test_lowest_item_of_any_length(spark):
+    items = ["Q99", "Q100", "Q0098", "Q20000000000000000000", "Q3000000000000000000", "x1", None]
+    df = spark.createDataFrame([(i,) for i in items], "item string").orderBy(lowest_item_key(F.col("item")))
+    assert [r.item for r in df.collect()] == ["Q0098", "Q99", "Q100", "Q3000000000000000000", "Q20000000000000000000", None, "x1"]

@@ -146,6 +146,12 @@ def test_office_stream_matches_batch_and_survives_restart(spark):
     assert dict((r[0], r[1]) for r in got)["P1"].startswith("Erzbischof")
 
 
+def test_office_stream_keeps_its_state_in_spark(spark):
+    stream = office_stream.best_offices(office_stream.office_stream(spark, tempfile.mkdtemp(prefix="office-stream-")))
+    plan = stream._jdf.queryExecution().logical().toString()
+    assert "Aggregate" in plan and "Pandas" not in plan and "Python" not in plan
+
+
 def test_export_rows_with_a_wrong_number_of_cells_are_rejected(spark):
     # Made-up rows for the test: one short, one long, two with a line break inside a value.
     path = f"{tempfile.mkdtemp(prefix='cells-test-')}/roles.csv"
