@@ -60,19 +60,18 @@ def slots_of(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def learn_languages(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", per_language: int = TEXTS_PER_LANGUAGE) -> LanguageFilters | None:
     """Fill the filters from labelled texts; None if no row has both a language and a text.
 
-    At most ``per_language`` distinct texts of each language are used, those with the smallest hashes;
-    copies of a text count once. A five-gram belongs to every language in which it is at least a
+    About ``per_language`` distinct texts of each language are used, picked by hash, or all if there are
+    fewer; copies of a text count once. A five-gram belongs to every language in which it is at least a
     quarter as frequent as in the language that has it most.
     """
     rows = docs.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text"), F.xxhash64(text_col).alias("key")).where("lang IS NOT NULL AND text <> ''")
-    sizes = {r["lang"]: r["n"] for r in rows.groupBy("lang").agg(F.count(F.lit(1)).alias("n")).orderBy(F.desc("n"), "lang").collect()}
-    if not sizes:
+    counts = rows.groupBy("lang").agg(F.count(F.lit(1)).alias("n"), F.count_distinct("key").alias("texts")).orderBy(F.desc("n"), "lang").collect()
+    if not counts:
         return None
-    languages = list(sizes)
-    order = Window.partitionBy("lang").orderBy("key")
-    picked = rows.select("lang", "key").distinct().withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= per_language)
-    # At most per_language pairs of a name and a number for each language, so the texts need no shuffle before they are picked.
-    texts = rows.join(F.broadcast(picked.drop("rank")), ["lang", "key"]).groupBy("lang", "key").agg(F.first("text").alias("text"))
+    languages = [r["lang"] for r in counts]
+    share = F.create_map(*[F.lit(x) for r in counts for x in (r["lang"], per_language / r["texts"])])
+    picked = rows.where(F.pmod("key", F.lit(1 << 20)) < share[F.col("lang")] * (1 << 20))
+    texts = picked.groupBy("lang", "key").agg(F.first("text").alias("text"))
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
