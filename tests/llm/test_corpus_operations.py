@@ -191,6 +191,12 @@ def test_nearest_vectors_with_ties_and_odd_vectors(spark, docs):
     assert [tuple(r) for r in found.orderBy("rank").collect()] == [(0, 1, 1, 65536), (0, 2, 2, 65536), (0, 3, 3, 65536)]
 
 
+def test_vectors_without_components_score_zero(spark, docs):
+    rows = [(0, [1.0]), (1, [-1.0]), (2, []), (50, [])]
+    found = top_k(spark.createDataFrame(rows, "vec_id long, embedding array<float>"), F.col("vec_id") % 50 == 0, k=2)
+    assert [tuple(r) for r in found.orderBy("query_id", "rank").collect()] == [(0, 1, 2, 0), (0, 2, 50, 0), (50, 1, 0, 0), (50, 2, 1, 0)]
+
+
 @pytest.mark.parametrize("size", [1, 100_000])
 def test_nearest_vectors_over_shards_and_leaves(spark, docs, monkeypatch, size):
     monkeypatch.setattr(vector_search, "SHARD_ROWS", 100)
