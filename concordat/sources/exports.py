@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# Rows of one written file; a file whose values may hold line breaks is read back in one task.
+FILE_ROWS = 250_000
 
 OFFICE_EXPORT_SCHEMA = T.StructType([
     T.StructField("id", T.LongType()),
@@ -85,7 +87,7 @@ def read_export(spark: SparkSession, path: str, schema: T.StructType, sep: str =
 
 
 def write_export(df: DataFrame, path: str, sep: str = ",", header: bool = True, null_token: str = "") -> None:
-    """Write a table as CSV the way the exports look: quotes doubled, nothing trimmed, UTF-8."""
+    """Write a table as CSV the way the exports look: quotes doubled, nothing trimmed, UTF-8; at most ``FILE_ROWS`` rows a file."""
     (
         df.write.option("sep", sep)
         .option("header", str(header).lower())
@@ -96,6 +98,7 @@ def write_export(df: DataFrame, path: str, sep: str = ",", header: bool = True,
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
         .option("encoding", "UTF-8")
+        .option("maxRecordsPerFile", FILE_ROWS)
         .mode("errorifexists")
         .csv(path)
     )

@@ -31,6 +31,16 @@ def test_export_round_trip_and_rejects(spark):
     assert [(r.reason, r.raw) for r in rejected.collect()] == [("typing: id", "abc;Vikar;Q1")]
 
 
+def test_export_of_one_large_part_is_cut_into_files(spark, monkeypatch):
+    monkeypatch.setattr(exports, "FILE_ROWS", 2)
+    data = [(i, "Abt\nund Propst", None) for i in range(5)]
+    path = f"{tempfile.mkdtemp(prefix='export-test-')}/roles"
+    exports.write_export(spark.createDataFrame(data, "id long, name string, factgrid_id string").coalesce(1), path)
+    rows, rejected = exports.read_export(spark, path, exports.ROLE_EXPORT_SCHEMA)
+    assert len([f for f in os.listdir(path) if f.endswith(".csv")]) == 3
+    assert sorted((r.id, r.name, r.factgrid_id) for r in rows.collect()) == data and rejected.isEmpty()
+
+
 def test_flatten_bindings(spark):
     doc = json.dumps({"results": {"bindings": [
         {"person": {"type": "uri", "value": "https://graph.example.org/entity/Q12"},
