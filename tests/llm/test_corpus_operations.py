@@ -17,6 +17,7 @@ from concordat.llm.line_dedup import drop_repeated_lines
 from concordat.llm.main_text import Weights, extract_main_text, main_text, tokens
 from concordat.llm.piece_sampling import PieceSampler, decode_pieces, encode_pieces
 from concordat.llm.similar_documents import group_similar
+from concordat.llm.similar_sets import clusters
 from concordat.llm.token_counts import count_tokens
 from concordat.llm.toxicity import NearestExamples, learn_toxicity, score_toxicity
 from concordat.llm.vector_search import top_k
@@ -102,6 +103,15 @@ def test_every_link_of_a_family_of_near_copies_counts(spark, docs, monkeypatch,
     assert by_id(group_similar(rows, 3, 95), "n_links") == links
 
 
+def test_chance_keys_join_no_cluster(spark, docs):
+    # Made up: each set of 64 shares one key with the next set; the last two share five, as similar sets must.
+    rows = [(i, 64, [i * 100, (i + 1) * 100, *range(i * 100 + 1, i * 100 + 15)]) for i in range(1, 9)]
+    rows += [(9, 64, [901, 902, 903, 904, 905, 906]), (10, 64, [901, 902, 903, 904, 905, 907]), (10, 64, None)]
+    keyed = spark.createDataFrame(rows, "node long, size long, keys array<long>")
+    found = clusters(keyed, keyed.select("node", "size").distinct(), 80, counted=True)
+    assert {(r["node"], r["cluster"]) for r in found.collect()} == {(9, 9), (10, 9)}
+
+
 def test_repeated_lines_go_and_the_first_stays(docs):
     kept = by_id(drop_repeated_lines(docs), "text")
     assert kept[8] == LONG and kept[9] == "" and kept[10] == ""
