@@ -17,7 +17,8 @@ from concordat.llm.line_dedup import drop_repeated_lines
 from concordat.llm.main_text import Weights, extract_main_text, main_text, tokens
 from concordat.llm.piece_sampling import PieceSampler, decode_pieces, encode_pieces
 from concordat.llm.similar_documents import group_similar
-from concordat.llm.similar_sets import clusters
+from concordat.llm.similar_sets import clusters, part_keys
+from concordat.llm.texts import mix
 from concordat.llm.token_counts import count_tokens
 from concordat.llm.toxicity import NearestExamples, learn_toxicity, score_toxicity
 from concordat.llm.vector_search import top_k
@@ -112,6 +113,18 @@ def test_chance_keys_join_no_cluster(spark, docs):
     assert {(r["node"], r["cluster"]) for r in found.collect()} == {(9, 9), (10, 9)}
 
 
+def test_unrelated_sets_share_no_part_and_similar_ones_do():
+    # Made up: sets of 440 elements, 60 of them among the same 2,000 frequent ones; every other one is compared with a copy that has 23 elements replaced.
+    draw = np.random.default_rng(5)
+    frequent, others = mix(np.arange(2000)), mix(np.arange(2000, 200_000))
+    sets = [np.concatenate([draw.choice(frequent, 60, replace=False), others[i * 380 : (i + 1) * 380]]) for i in range(400)]
+    held = Counter(key for s in sets for key in set(part_keys(np.sort(s), 90).tolist()))
+    assert max(held.values()) == 1
+    for s in sets[::2]:
+        near = np.concatenate([s[:-23], others[-23:]])
+        assert set(part_keys(np.sort(s), 90).tolist()) & set(part_keys(np.sort(near), 90).tolist())
+
+
 def test_repeated_lines_go_and_the_first_stays(docs):
     kept = by_id(drop_repeated_lines(docs), "text")
     assert kept[8] == LONG and kept[9] == "" and kept[10] == ""
