@@ -56,6 +56,15 @@ def test_sampled_pieces_restore_texts_and_repeat(docs):
     assert by_id(encoded, "pieces")[8] != by_id(encoded, "pieces")[9]  # equal texts, other keys
 
 
+def test_words_share_the_lattice_of_their_beginning():
+    sampler = PieceSampler(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), 0.2)
+    alone = PieceSampler(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), 0.2)
+    alone.most_shared = 0
+    words = [" understand", " understanding", " underst\u2603nd", " understood.\n", " unter\u1e9eche"]
+    assert [sampler.lattice(w)[1:] for w in words] == [alone.lattice(w)[1:] for w in words]
+    assert " understan" in sampler.lattices and not alone.lattices
+
+
 def test_draws_follow_the_weights_of_all_segmentations():
     sampler = PieceSampler(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), 0.2)
 
