@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from concordat.llm import similar_sets, vector_search
+from concordat.llm import line_dedup, similar_sets, vector_search
 from concordat.llm.chat import Template, format_conversations, read_back
 from concordat.llm.contamination import benchmark_windows, contamination_report, is_contaminated, mark_benchmark_passages
 from concordat.llm.languages import learn_languages, predict_language
@@ -153,6 +153,16 @@ def test_lines_that_resemble_earlier_ones_equal_brute_force(spark, docs):
     assert 10 < len(kept) < 110 and [x for r in found for x in r["text"].split("\n") if x] == kept
 
 
+def test_lines_are_compared_without_moving_texts(spark, docs, monkeypatch):
+    compared = []
+    monkeypatch.setattr(line_dedup, "bounded_broadcast", lambda df, rows=None: df)  # as if there were too many lines for a broadcast
+    monkeypatch.setattr(line_dedup, "in_tiles", lambda rows: compared.append(rows) or similar_sets.in_tiles(rows))
+    rows = spark.createDataFrame([(1, LONG), (2, LONG + " more"), (3, "another text")], "doc_id long, text string")
+    assert by_id(drop_repeated_lines(rows), "text") == {1: LONG, 2: "", 3: "another text"}
+    plan = compared[0]._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Join") < plan.index("MapInArrow")  # only what is made from the texts is joined
+
+
 def test_short_lines_go_only_if_all_their_words_repeat(spark, docs):
     title = "A Title\n\n" + LONG
     rows = spark.createDataFrame([(1, title), (2, title), (3, "a  TITLE\nA Title more\nTitle A\n\nTitle")], "doc_id long, text string")
