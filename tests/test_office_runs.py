@@ -59,6 +59,16 @@ def test_no_item_is_created_twice(repeated):
     assert len(created) == len(set(created)) == 6
 
 
+def test_each_run_searches_institution_roles_once_and_reads_no_date_again(s, monkeypatch):
+    searched, read = [], []
+    search, normalize = offices.resolution, runs.normalize_periods
+    monkeypatch.setattr(offices, "resolution", lambda rows, cat: searched.append(rows) or search(rows, cat))
+    for module in (offices, runs):
+        monkeypatch.setattr(module, "normalize_periods", lambda rows: read.append(rows) or normalize(rows))
+    assert len(list(runs.office_runs(s))) == len(searched) == 4
+    assert len(read) == 1
+
+
 def test_preview_holds_created_persons_and_their_offices(s):
     added = {tuple(r) for r in graph_preview.created_triples(s).collect()}
     assert {("new:W6", "P165", "Q300", None), ("new:W6", "label", "Hans W6", "fr"), ("new:W6", "P601", "W6", None), ("Q1", "P165", "Q300", None)} <= added
