@@ -56,7 +56,7 @@ def created_triples(s: Snapshot) -> DataFrame:
     new_persons = s.derived("new_persons", lambda: persons.new_person_rows(s))
     s = s.with_tables(wiag_offices=with_created_holders(s.wiag_offices, new_persons))
     cat = offices.Catalogues(s)
-    held = offices.annotate_offices(s, cat).filter(F.col("blocked_by").isNull())
+    held = offices.annotated_offices(s, cat).filter(F.col("blocked_by").isNull())
     return reduce(DataFrame.unionByName, [
         _person_triples(new_persons),
         _record_triples(offices.role_records(s, cat), F.concat(F.lit(f"{NEW}role"), "item_id")),
