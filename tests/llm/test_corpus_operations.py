@@ -92,6 +92,15 @@ def test_draws_follow_the_weights_of_all_segmentations():
         assert max(lengths) < 1.25 * min(lengths) and sampler.decode(pieces) == run
 
 
+def test_texts_get_the_same_pieces_alone_and_among_others():
+    sampler = PieceSampler(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), 0.2)
+    texts = [t or "" for t in ODD] + [" ".join(f"{a}{b}\u1e9e\n{b}ing" for b in "abcdefghijklmno") for a in ("under", "over", "\U0001f389", "x" * 30)]
+    together = sampler.encode_all(texts * 2, list(range(2 * len(texts))))
+    assert not sampler.lattices.keys() & {" underaẞ\naing"}  # many units share no stored lattices
+    assert sampler.decode_all(together).to_pylist() == texts * 2
+    assert [sampler.encode(t, i) for i, t in enumerate(texts)] == together.to_pylist()[: len(texts)]
+
+
 def test_similar_documents_equal_brute_force(docs):
     sets = {}
     for i, t in enumerate(ODD):
